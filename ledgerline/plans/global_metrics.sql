@@ -1,0 +1,45 @@
+-- Daily mart rows over all days, stated directly from the source tables.
+WITH staged_ops AS (
+    SELECT lower(operation_id) AS operation_id, account_number_from, account_number_to, currency_code,
+           country, status, transaction_type, amount,
+           date_trunc('millisecond', transaction_dt) AS transaction_dt
+    FROM src_transactions
+    WHERE transaction_dt IS NOT NULL
+      AND regexp_full_match(operation_id, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')
+      AND coalesce(length(country) <= 30, true)
+      AND coalesce(length(status) <= 30, true)
+      AND coalesce(length(transaction_type) <= 30, true)
+), ops AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY operation_id, transaction_dt
+            ORDER BY account_number_from, account_number_to, currency_code, country, status, transaction_type, amount
+        ) AS rn
+        FROM staged_ops
+        WHERE account_number_from > 0 AND account_number_to IS NOT NULL AND currency_code IS NOT NULL
+          AND country IS NOT NULL AND status IS NOT NULL AND transaction_type IS NOT NULL AND amount IS NOT NULL
+    ) WHERE rn = 1
+), rates AS (
+    SELECT date_trunc('second', date_update) AS date_update, currency_code, currency_code_with,
+           min(currency_with_div) AS currency_with_div
+    FROM src_currencies
+    WHERE date_update IS NOT NULL AND currency_code IS NOT NULL AND currency_code_with IS NOT NULL
+      AND currency_with_div IS NOT NULL AND abs(currency_with_div) < 100
+    GROUP BY 1, 2, 3
+), pairs AS (
+    SELECT o.account_number_from, o.currency_code, CAST(o.transaction_dt AS DATE) AS day,
+           o.amount * r.currency_with_div AS amount_usd
+    FROM ops o JOIN rates r
+      ON o.currency_code = r.currency_code AND CAST(o.transaction_dt AS DATE) = CAST(r.date_update AS DATE)
+    WHERE r.currency_code_with = 420 AND o.status = 'done'
+), agg AS (
+    SELECT day, currency_code, sum(amount_usd) AS total, count(*) AS n, count(DISTINCT account_number_from) AS m
+    FROM pairs GROUP BY day, currency_code
+)
+SELECT day AS date_update,
+       CAST(currency_code AS SMALLINT) AS currency_from,
+       CAST(total AS DECIMAL(17, 3)) AS amount_total,
+       CAST(n AS BIGINT) AS cnt_transactions,
+       CAST(((2000 * n + m) // (2 * m)) * 0.001 AS DECIMAL(17, 3)) AS avg_transactions_per_account,
+       CAST(m AS BIGINT) AS cnt_accounts_make_transactions
+FROM agg

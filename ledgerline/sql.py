@@ -1,0 +1,15 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each ``.sql`` file sits beside the module of the job it describes and reads
+the source tables as views named after them.  Tests run it over the same
+Parquet files and compare the job's rows with it.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load(package: str, name: str) -> str:
+    """Text of ``<name>.sql`` in ``ledgerline.<package>``."""
+    return resources.files(f"ledgerline.{package}").joinpath(f"{name}.sql").read_text()
