@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions.time import date_in_days
 from ledgerline.operators.conform import stage_rates, stage_transactions
-from ledgerline.operators.dedup import dedup_transactions
+from ledgerline.operators.dedup import dedup_rates as dedup_rate_rows
+from ledgerline.operators.dedup import dedup_transactions as dedup_operation_rows
 from ledgerline.operators.filters import filter_complete, filter_sender
 from ledgerline.sources.extract import extract_source
 
@@ -27,7 +28,7 @@ def clean_operation_rows(staged: DataFrame, start=None, end=None) -> DataFrame:
     """
     rows = staged.where(date_in_days(F.col("p_date"), start, end))
     rows = filter_sender(filter_complete(rows, schemas.TRANSACTION_COLUMNS))
-    return dedup_transactions(rows.select(*schemas.DETAIL_OPERATIONS.fieldNames()))
+    return dedup_operation_rows(rows.select(*schemas.DETAIL_OPERATIONS.fieldNames()))
 
 
 def clean_rate_rows(staged_rates: DataFrame, start=None, end=None) -> DataFrame:
@@ -71,3 +72,13 @@ def operations_from_source(spark: SparkSession, source_dir: str, start=None, end
 def rates_from_source(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
     """Detail rates of [start, end) computed straight from the source (id null)."""
     return clean_rate_rows(staged_rates_from_source(spark, source_dir, start, end))
+
+
+def dedup_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged operations of all days, one row per (operation_id, transaction_dt)."""
+    return dedup_operation_rows(staged_transactions_from_source(spark, source_dir).drop("p_date"))
+
+
+def dedup_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged rates of all days, one per pair and instant, least rate kept."""
+    return dedup_rate_rows(staged_rates_from_source(spark, source_dir))

@@ -7,14 +7,14 @@ from decimal import Decimal
 import pytest
 
 from ledgerline.plans.mart import global_metrics
-from ledgerline.sql import load
+from ledgerline.plans.mart_sql import GLOBAL_METRICS
 from tests.helpers import assert_same_rows
 
 
 @pytest.mark.parametrize("fixture", ["sf_small", "sf_mid", "odd_dir"])
 def test_global_metrics_matches_sql(spark, request, fixture):
     source = request.getfixturevalue(fixture)
-    n = assert_same_rows(global_metrics(spark, source), load("plans", "global_metrics"), source)
+    n = assert_same_rows(global_metrics(spark, source), GLOBAL_METRICS, source)
     assert n > 0
 
 
