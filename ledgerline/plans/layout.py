@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline import schemas
 from ledgerline.functions.time import age_tier as tier_of
+from ledgerline.functions.time import day_lit
+from ledgerline.operators.layout import write_clustered, write_days, write_tiers
+from ledgerline.plans.detail import operations_from_source
+from ledgerline.session import run_dir
 from ledgerline.sources.tables import read_source
 
 DEFAULT_AS_OF = "2023-01-15"
+REWRITE_DAY = "2022-11-01"
 
 
 def age_tier(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -21,3 +29,43 @@ def age_tier(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataF
     )
     tier, grain = tier_of(F.col("p_date"), as_of)
     return days.select("p_date", tier.alias("tier"), grain.alias("grain"))
+
+
+def _folder(spark: SparkSession, label: str) -> str:
+    return run_dir(spark, label)
+
+
+def partitioned_write(spark: SparkSession, source_dir: str, day=REWRITE_DAY, folder: str | None = None) -> DataFrame:
+    """Detail operations stored one partition per day; then one day written
+    again in overwrite mode, replacing that day only.  The table read back."""
+    path = folder or _folder(spark, "partitioned")
+    rows = operations_from_source(spark, source_dir)
+    write_days(rows, path)
+    write_days(rows.where(F.col("p_date") == day_lit(day)), path, mode="overwrite")
+    return spark.read.schema(schemas.DETAIL_OPERATIONS).parquet(path)
+
+
+def clustered_write(
+    spark: SparkSession, source_dir: str, buckets: int | None = None, folder: str | None = None
+) -> DataFrame:
+    """Detail operations stored bucketed by their key and sorted by day and
+    time within each file, as the table's declared layout requires."""
+    path = folder or _folder(spark, "clustered")
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = operations_from_source(spark, source_dir)
+    spec = schemas.OPERATIONS_SPEC
+    name = "operations_clustered_" + os.path.basename(path).replace("-", "_")
+    write_clustered(rows, name, path, list(spec.hash_columns), ["p_date", *spec.sort_columns], n)
+    return spark.table(name).select(*schemas.DETAIL_OPERATIONS.fieldNames())
+
+
+def tiered_compaction(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, folder: str | None = None) -> DataFrame:
+    """Detail operations archived by age tier; per tier, its rows and the
+    first and last day they cover (read back from the archive)."""
+    path = folder or _folder(spark, "tiers")
+    rows = operations_from_source(spark, source_dir)
+    write_tiers(rows, path, as_of, sort_columns=["transaction_dt"])
+    archive = spark.read.parquet(path)
+    return archive.groupBy("tier_start", "grain").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("p_date").alias("first_day"), F.max("p_date").alias("last_day")
+    ).select(F.col("tier_start").cast("date").alias("tier_start"), "grain", "rows", "first_day", "last_day")
