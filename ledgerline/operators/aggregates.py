@@ -62,20 +62,29 @@ def daily_metrics(operations: DataFrame, rates: DataFrame, reporting_currency: i
     )
 
 
+# log2 of the HLL sketch size: relative standard error about 1.04 / 2**(K/2),
+# 0.8% for 14; small groups are counted in the sketch's exact list mode.
+SKETCH_LG_K = 14
+
+
+def estimated_distinct(col: str, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """Distinct count of ``col`` estimated with a mergeable HLL sketch (at least 1)."""
+    return F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(1))
+
+
 def daily_metrics_estimated(
-    operations: DataFrame, rates: DataFrame, reporting_currency: int, rsd: float = 0.01, status: str = "done"
+    operations: DataFrame, rates: DataFrame, reporting_currency: int, lg_k: int = SKETCH_LG_K, status: str = "done"
 ) -> DataFrame:
-    """The daily mart with distinct senders estimated by HyperLogLog++.
+    """The daily mart with distinct senders estimated by an HLL sketch.
 
     Totals and counts stay exact.  One aggregation level only: sketches merge
-    map-side, so no shuffle by sender is needed.  With ``rsd`` 0.01 the
-    standard error is about 1%; the estimate is never below 1.
+    map-side, so no shuffle by sender is needed; the estimate is never below 1.
     """
     conv = converted_operations(operations, rates, reporting_currency, status)
     agg = conv.groupBy("p_date", "currency_code").agg(
         F.sum("amount_sum").alias("total"),
         F.sum("pairs").alias("cnt"),
-        F.greatest(F.approx_count_distinct("account_number_from", rsd), F.lit(1)).alias("senders"),
+        estimated_distinct("account_number_from", lg_k).alias("senders"),
     )
     return agg.select(
         F.col("p_date").alias("date_update"),

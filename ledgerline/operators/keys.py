@@ -5,12 +5,14 @@ Ids are ``base + 1 + n`` where ``base`` is the largest id already stored and
 day): every id of a later day is greater than every id of an earlier day,
 so loading days one by one or as one set obeys the same laws.
 
-Numbering is distributed.  Rows are sorted by day within their partition;
-one small aggregation counts rows per (day, partition) and a running sum over
-that bounded table (days x partitions rows) gives each block its offset; each
-row adds its position inside its block.  No global sort, no single task.
-The input must be partitioned deterministically (a file scan and row-local
-steps), so the counting pass and the numbering pass see the same blocks.
+Numbering is distributed.  Rows are sorted by day within their partition
+and tagged with (partition, position); the tagged rows are checkpointed to
+the session's shared checkpoint folder, so the counting pass and the
+numbering pass read the very same blocks even when the input came through a
+shuffle or columns were pruned differently.  One small aggregation counts
+rows per (day, partition), a running sum over that bounded table (days x
+partitions rows) gives each block its offset, and each row adds its position
+inside its block.  No global sort, no single task.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ def assign_ids(df: DataFrame, base: int, order_column: str = "p_date", id_column
         df.sortWithinPartitions(F.asc_nulls_first(order_column))
         .withColumn("_block", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     counts = blocks.groupBy(order_column, "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import as_measure, convert
-from ledgerline.operators.aggregates import converted_operations, daily_metrics, daily_metrics_estimated
+from ledgerline.operators.aggregates import (
+    SKETCH_LG_K,
+    converted_operations,
+    daily_metrics,
+    daily_metrics_estimated,
+    estimated_distinct,
+)
 from ledgerline.operators.filters import filter_done
 from ledgerline.operators.joins import broadcast_if_small, pair_with_rates, quoted_rates
 from ledgerline.operators.merge import classify_keys, describe_changes
@@ -35,7 +41,7 @@ def global_metrics(
 def approx_global_metrics(
     spark: SparkSession, source_dir: str, start=None, end=None, reporting_currency: int = REPORTING_CURRENCY
 ) -> DataFrame:
-    """Daily mart rows with distinct senders estimated (about 1% error)."""
+    """Daily mart rows with distinct senders estimated (about 0.8% error)."""
     ops = operations_from_source(spark, source_dir, start, end)
     rates = rates_from_source(spark, source_dir, start, end)
     return daily_metrics_estimated(ops, rates, reporting_currency)
@@ -94,14 +100,12 @@ def tx_per_account(spark: SparkSession, source_dir: str, reporting_currency: int
 
 
 def approx_daily_senders(
-    spark: SparkSession, source_dir: str, reporting_currency: int = REPORTING_CURRENCY, rsd: float = 0.01
+    spark: SparkSession, source_dir: str, reporting_currency: int = REPORTING_CURRENCY, lg_k: int = SKETCH_LG_K
 ) -> DataFrame:
-    """Distinct senders estimated with HyperLogLog++ (about ``rsd`` error)."""
+    """Distinct senders estimated with an HLL sketch (about 0.8% error)."""
     ops, rates = _detail(spark, source_dir)
     conv = converted_operations(ops, rates, reporting_currency)
-    agg = conv.groupBy("p_date", "currency_code").agg(
-        F.greatest(F.approx_count_distinct("account_number_from", rsd), F.lit(1)).alias("n")
-    )
+    agg = conv.groupBy("p_date", "currency_code").agg(estimated_distinct("account_number_from", lg_k).alias("n"))
     return agg.select(
         F.col("p_date").alias("date_update"),
         F.col("currency_code").alias("currency_from"),
