@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import as_measure, convert, ratio_half_up
 from ledgerline.operators.filters import filter_done
-from ledgerline.operators.joins import broadcast_if_small, daily_rate_sums
+from ledgerline.operators.joins import CURRENCY_CODES, broadcast_if_small, daily_rate_sums
 
 MART_COLUMNS = [
     "date_update",
@@ -19,14 +19,18 @@ MART_COLUMNS = [
 ]
 
 
-def converted_operations(operations: DataFrame, rates: DataFrame, reporting_currency: int, status: str = "done") -> DataFrame:
+def converted_operations(
+    operations: DataFrame, rates: DataFrame, reporting_currency: int, status: str = "done", days: int | None = None
+) -> DataFrame:
     """Completed operations with a same-day rate, one row per operation.
 
     ``amount_sum`` is the amount converted at each of the day's rates and
     summed; ``pairs`` is the number of those rates.  Operations without a
-    rate drop out.
+    rate drop out.  ``days``, when known, bounds the rate sums to one row per
+    currency and day, which proves them small enough to broadcast.
     """
-    sums = broadcast_if_small(daily_rate_sums(rates, reporting_currency))
+    bound = None if days is None else days * CURRENCY_CODES
+    sums = broadcast_if_small(daily_rate_sums(rates, reporting_currency), upper_bound=bound)
     done = filter_done(operations, status).select("p_date", "currency_code", "account_number_from", "amount")
     return done.join(sums, ["currency_code", "p_date"], "inner").select(
         "p_date",
@@ -37,7 +41,9 @@ def converted_operations(operations: DataFrame, rates: DataFrame, reporting_curr
     )
 
 
-def daily_metrics(operations: DataFrame, rates: DataFrame, reporting_currency: int, status: str = "done") -> DataFrame:
+def daily_metrics(
+    operations: DataFrame, rates: DataFrame, reporting_currency: int, status: str = "done", days: int | None = None
+) -> DataFrame:
     """The daily mart rows: per day and source currency, the converted value
     of completed operations, the number of operation-rate pairs, the exact
     number of distinct senders and pairs per sender (half up, 3 places).
@@ -46,7 +52,7 @@ def daily_metrics(operations: DataFrame, rates: DataFrame, reporting_currency: i
     currency and sender (combined map-side, so a very active sender is
     reduced before the shuffle), then by day and currency.
     """
-    conv = converted_operations(operations, rates, reporting_currency, status)
+    conv = converted_operations(operations, rates, reporting_currency, status, days)
     agg = conv.groupBy("p_date", "currency_code").agg(
         F.sum("amount_sum").alias("total"),
         F.sum("pairs").alias("cnt"),

@@ -17,18 +17,35 @@ from ledgerline.operators.filters import filter_quote
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+# Distinct currency codes a smallint can hold: a bound on rates per day.
+CURRENCY_CODES = 1 << 16
+
+
+def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, upper_bound: int | None = None) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``row_limit`` rows.
 
-    The count runs as its own small job; beyond the limit the join keeps its
-    shuffle plan (and adaptive execution may still pick a broadcast at run
-    time from measured sizes).
+    When the caller knows an ``upper_bound`` on the rows (from the shape of
+    the data, such as one row per currency and day of a bounded range) within
+    the limit, no counting is needed; otherwise the rows are counted in a
+    small job.  Beyond the limit the join keeps its shuffle plan (and
+    adaptive execution may still pick a broadcast from measured sizes).
     """
+    if upper_bound is not None and upper_bound <= row_limit:
+        return F.broadcast(df)
     if df.limit(row_limit + 1).count() <= row_limit:
         return F.broadcast(df)
     return df
 
 
+def days_bound(start, end) -> int | None:
+    """Number of days in [start, end), or None when the range is open."""
+    if start is None or end is None:
+        return None
+    from ledgerline.functions.time import as_date
+
+    return max(0, (as_date(end) - as_date(start)).days)
+
+
 def quoted_rates(rates: DataFrame, reporting_currency: int) -> DataFrame:
     """Detail rates into the reporting currency, keyed by currency and day."""
     return filter_quote(rates, reporting_currency).select(

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,10 @@ from ledgerline.operators.conform import (
     staged_transaction_columns,
     transaction_reason,
 )
-from ledgerline.operators.constraints import require_new_keys, require_not_null
+from ledgerline.operators.constraints import ConstraintError, require_new_keys
+from ledgerline.operators.joins import days_bound
 from ledgerline.operators.keys import assign_ids
-from ledgerline.operators.merge import require_unique, upsert_rows
+from ledgerline.operators.merge import DuplicateKeyError, upsert_rows
 from ledgerline.plans.detail import clean_operation_rows, clean_rate_rows
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.extract import extract_source
@@ -66,6 +68,16 @@ STAGED_TABLES = {
 }
 
 
+def side_by_side(steps: list[Callable[[], list]]) -> list[list]:
+    """Run independent steps (each submitting its own Spark jobs) at the same
+    time from driver threads; results in step order, first error raised."""
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def _skip_days(df: DataFrame, done: set) -> DataFrame:
     return df.where(~F.col("p_date").isin(sorted(done))) if done else df
 
@@ -96,20 +108,6 @@ def stage_table(
     classified = _skip_days(source, done or set()).withColumn("reason", reason)
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        good = classified.where(F.col("reason").isNull())
-        if is_tx:
-            staged = good.select(staged_transaction_columns())
-        else:
-            staged = assign_ids(good.select(staged_rate_columns()), wh.max_id(staging))
-        bad = classified.where(F.col("reason").isNotNull()).select(
-            F.lit(f"src_{table}").alias("source_file"),
-            F.lit(None).cast("timestamp_ntz").alias("exported_at"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            _as_line(columns).alias("raw_line"),
-            "reason",
-            F.to_date(date_column).alias("load_date"),
-            "p_date",
-        )
         counts = (
             classified.groupBy("p_date")
             .agg(
@@ -119,12 +117,28 @@ def stage_table(
             )
             .collect()
         )
-        wh.append(staging, staged)
-        wh.log("staging", staging, [(r.p_date, r.ok) for r in counts], run_id)
+        if any(r.ok for r in counts):
+            good = classified.where(F.col("reason").isNull())
+            if is_tx:
+                staged = good.select(staged_transaction_columns())
+            else:
+                staged = assign_ids(good.select(staged_rate_columns()), wh.max_id(staging))
+            wh.append(staging, staged)
+            wh.log("staging", staging, [(r.p_date, r.ok) for r in counts], run_id)
         if on_write:
             on_write("staging", staging)
-        wh.append(rejects, bad)
-        wh.log("staging", rejects, [(r.p_date, r.rej) for r in counts], run_id)
+        if any(r.rej for r in counts):
+            bad = classified.where(F.col("reason").isNotNull()).select(
+                F.lit(f"src_{table}").alias("source_file"),
+                F.lit(None).cast("timestamp_ntz").alias("exported_at"),
+                F.lit(None).cast("bigint").alias("line_no"),
+                _as_line(columns).alias("raw_line"),
+                "reason",
+                F.to_date(date_column).alias("load_date"),
+                "p_date",
+            )
+            wh.append(rejects, bad)
+            wh.log("staging", rejects, [(r.p_date, r.rej) for r in counts], run_id)
         if on_write:
             on_write("staging", rejects)
     finally:
@@ -144,14 +158,16 @@ def stage_range(
 ) -> DataFrame:
     """Stage the source rows of [start, end) of each table; per-table, per-day
     counts of this run (source = staged + rejected)."""
-    out = []
-    for table in tables:
-        src_name, staging, _ = STAGED_TABLES[table]
-        done = wh.done_days("staging", staging, start, end) & wh.done_days(
-            "staging", STAGED_TABLES[table][2], start, end
-        ) if resume else set()
+
+    def one(table: str) -> list[tuple]:
+        src_name, staging, rejects = STAGED_TABLES[table]
+        done = set()
+        if resume:
+            done = wh.done_days("staging", staging, start, end) & wh.done_days("staging", rejects, start, end)
         source = extract_source(wh.spark, source_dir, src_name, start, end)
-        out += stage_table(wh, source, table, run_id, done, on_write)
+        return stage_table(wh, source, table, run_id, done, on_write)
+
+    out = [row for part in side_by_side([lambda t=t: one(t) for t in tables]) for row in part]
     return wh.spark.createDataFrame(out, STAGE_COUNTS)
 
 
@@ -187,10 +203,37 @@ def load_rates(
     return _append_keyed(wh, rows, "currencies", schemas.RATES_SPEC, start, end, on_conflict, run_id, on_write)
 
 
+def batch_stats(rows: DataFrame, key: list[str], required: list[str]) -> list:
+    """Per day: rows, rows missing a required value, and rows beyond the
+    first of their key, from one aggregation (keys determine their day)."""
+    missing = F.lit(False)
+    for c in required:
+        missing = missing | F.col(c).isNull()
+    return (
+        rows.groupBy("p_date")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(missing).alias("nulls"),
+            (F.count(F.lit(1)) - F.count_distinct(F.struct(*key))).alias("repeats"),
+        )
+        .collect()
+    )
+
+
 def _append_keyed(wh, rows, table, spec, start, end, on_conflict, run_id, on_write) -> list[tuple]:
+    """Check, then append the rows whose key is not stored yet.
+
+    The checks run on all cleaned rows (a superset of those written): one
+    aggregation gives per-day counts, missing values and repeated keys, and
+    the write is refused before anything is stored when a check fails.
+    """
     key = list(spec.key)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        stats = batch_stats(rows, key, list(spec.required))
+        bad = [(r.p_date, r.nulls, r.repeats) for r in stats if r.nulls or r.repeats]
+        if bad:
+            raise ConstraintError(f"detail {table}: (day, nulls, repeated keys) {bad[:5]}")
         stored = wh.read(table, start, end).select(*key, "p_date")
         if on_conflict == "error":
             require_new_keys(rows.select(*key), key, stored.select(*key), f"detail {table}")
@@ -199,11 +242,10 @@ def _append_keyed(wh, rows, table, spec, start, end, on_conflict, run_id, on_wri
             new = rows.join(stored, key + ["p_date"], "left_anti")
         else:
             raise ValueError(f"on_conflict must be 'ignore' or 'error', not {on_conflict!r}")
-        require_not_null(new, list(spec.required), f"detail {table}")
-        require_unique(new, key, f"detail {table} batch")
-        counts = [(r.p_date, r["count"]) for r in rows.groupBy("p_date").count().collect()]
-        wh.append(table, new)
-        wh.log("detail", table, counts, run_id)
+        counts = [(r.p_date, r.n) for r in stats]
+        if counts:
+            wh.append(table, new)
+            wh.log("detail", table, counts, run_id)
         if on_write:
             on_write("detail", table)
     finally:
@@ -221,8 +263,13 @@ def load_detail(
 ) -> DataFrame:
     """Load detail rates, then detail operations, for [start, end); rows per
     table and day that the cleaning gives."""
-    out = [("currencies", d, n) for d, n in load_rates(wh, start, end, run_id=run_id, resume=resume, on_write=on_write)]
-    out += [("operations", d, n) for d, n in load_operations(wh, start, end, run_id=run_id, resume=resume, on_write=on_write)]
+    rates, ops = side_by_side(
+        [
+            lambda: load_rates(wh, start, end, run_id=run_id, resume=resume, on_write=on_write),
+            lambda: load_operations(wh, start, end, run_id=run_id, resume=resume, on_write=on_write),
+        ]
+    )
+    out = [("currencies", d, n) for d, n in rates] + [("operations", d, n) for d, n in ops]
     return wh.spark.createDataFrame(out, DETAIL_COUNTS)
 
 
@@ -243,30 +290,43 @@ def load_mart(
     """Upsert the daily metrics of [start, end) into the stored mart and
     return the whole mart.
 
-    New rows are computed from detail and materialised; only days that get
-    new rows are rewritten, from materialised merged rows; stored keys
-    without a new row keep their values.
+    New rows are computed from detail; only days that get new rows are
+    rewritten, from materialised merged rows; stored keys without a new row
+    keep their values.
     """
     done = wh.done_days("mart", "global_metrics", start, end) if resume else set()
     ops = _skip_days(wh.read("operations", start, end), done)
     rates = _skip_days(wh.read("currencies", start, end), done)
-    new = daily_metrics(ops, rates, reporting_currency).withColumn("p_date", F.col("date_update"))
-    new = wh.materialize(new, "mart-new")
-    upsert_mart_rows(wh, new, run_id, on_write)
+    new = daily_metrics(ops, rates, reporting_currency, days=days_bound(start, end))
+    upsert_mart_rows(wh, new.withColumn("p_date", F.col("date_update")), run_id, on_write, start, end)
     return mart_rows(wh)
 
 
-def upsert_mart_rows(wh: Warehouse, new: DataFrame, run_id: str = "mart", on_write: WriteHook | None = None) -> None:
-    """Merge materialised new mart rows into the stored mart, day by day."""
-    require_not_null(new, list(schemas.MART_SPEC.required), "mart")
-    require_unique(new, schemas.MART_KEY, "mart source")
-    counts = [(r.p_date, r["count"]) for r in new.groupBy("p_date").count().collect()]
-    days = [d for d, _ in counts]
-    if days:
-        target = wh.read("global_metrics", days=days)
+def upsert_mart_rows(
+    wh: Warehouse, new: DataFrame, run_id: str = "mart", on_write: WriteHook | None = None, start=None, end=None
+) -> None:
+    """Merge new mart rows into the stored mart, rewriting only their days.
+
+    Stored rows of the days that get new rows (read with partition pruning
+    to [start, end) when given) are merged with the new rows and the result
+    is materialised once; it is checked (no missing value, no repeated key)
+    before the stored days are overwritten from it.  A failed check leaves
+    the mart untouched.
+    """
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = new.select("p_date").distinct()
+        target = wh.read("global_metrics", start, end).join(touched, "p_date", "left_semi")
         merged = wh.materialize(upsert_rows(target, new, schemas.MART_KEY), "mart-merged")
+    finally:
+        new.unpersist()
+    stats = batch_stats(merged, schemas.MART_KEY, list(schemas.MART_SPEC.required))
+    bad = [(r.p_date, r.nulls, r.repeats) for r in stats if r.nulls or r.repeats]
+    if bad:
+        raise DuplicateKeyError(f"mart source: (day, nulls, repeated keys) {bad[:5]}")
+    if stats:
         wh.overwrite_days("global_metrics", merged)
-    wh.log("mart", "global_metrics", counts, run_id)
+        wh.log("mart", "global_metrics", [(r.p_date, r.n) for r in stats], run_id)
     if on_write:
         on_write("mart", "global_metrics")
 

@@ -8,7 +8,9 @@ Tables are Parquet datasets partitioned by ``p_date``:
   do not hold yet;
 * ``mart/global_metrics`` is rewritten day by day (dynamic partition
   overwrite) from merged rows materialised first;
-* ``runs`` records each completed write: layer, table, day and run id.
+* ``runs`` records each completed write: layer, table, day and run id; each
+  record goes to its own folder, so writers running side by side never
+  share a commit folder.
 
 A table is created by its first write; reading a table not yet written gives
 no rows.
@@ -29,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ledgerline import schemas
-from ledgerline.functions.time import date_in_days
+from ledgerline.functions.time import as_date, date_in_days
 from ledgerline.session import run_dir
 
 RUNS = T.StructType(
@@ -84,16 +86,31 @@ class Warehouse:
             return False
 
     def read(self, table: str, start=None, end=None, days: list | None = None) -> DataFrame:
-        """A stored table with its schema; with a range or day list, only
-        those day partitions are read."""
+        """A stored table with its schema; with a bounded range or a day list,
+        only those day folders are listed and read (a glob over the days with
+        the table root as base path), so the cost does not grow with the
+        number of stored days."""
+        schema = self.schema(table)
+        wanted = None
+        if days is not None:
+            wanted = sorted({as_date(d) for d in days})
+        elif start is not None and end is not None:
+            first, stop = as_date(start), as_date(end)
+            wanted = [first + dt.timedelta(days=i) for i in range(max(0, (stop - first).days))]
         try:
-            df = self.spark.read.schema(self.schema(table)).parquet(self.path(table))
+            if wanted is None or table == "runs":
+                df = self.spark.read.schema(schema).parquet(self.path(table))
+            elif not wanted:
+                df = self.spark.createDataFrame([], schema)
+            else:
+                pattern = os.path.join(self.path(table), "p_date={" + ",".join(d.isoformat() for d in wanted) + "}")
+                df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(pattern)
         except AnalysisException:
-            df = self.spark.createDataFrame([], self.schema(table))
+            df = self.spark.createDataFrame([], schema)
         if start is not None or end is not None:
             df = df.where(date_in_days(F.col("p_date"), start, end))
         if days is not None:
-            df = df.where(F.col("p_date").isin(list(days)))
+            df = df.where(F.col("p_date").isin(wanted))
         return df
 
     def append(self, table: str, df: DataFrame) -> None:
@@ -137,11 +154,13 @@ class Warehouse:
         now = dt.datetime.now().replace(microsecond=0)
         rows = [(layer, table, d, run_id, int(n), now) for d, n in day_rows]
         if rows:
-            self.spark.createDataFrame(rows, RUNS).write.mode("append").parquet(self.path("runs"))
+            folder = os.path.join(self.path("runs"), f"write_id={uuid.uuid4().hex}")
+            self.spark.createDataFrame(rows, RUNS).write.parquet(folder)
 
     def done_days(self, layer: str, table: str, start=None, end=None) -> set:
         """Days whose write of ``table`` in ``layer`` completed."""
-        runs = self.read("runs").where((F.col("layer") == layer) & (F.col("table_name") == table))
+        runs = self.read("runs").select(*RUNS.fieldNames())
+        runs = runs.where((F.col("layer") == layer) & (F.col("table_name") == table))
         runs = runs.where(date_in_days(F.col("p_date"), start, end))
         return {r.p_date for r in runs.select("p_date").distinct().collect()}
 
