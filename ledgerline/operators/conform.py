@@ -111,3 +111,19 @@ def stage_outcome(df: DataFrame, reason: Column, date_column: str) -> DataFrame:
     return df.where(F.col(date_column).isNotNull()).select(
         F.to_date(date_column).alias("p_date"), reason.isNull().alias("staged")
     )
+
+
+def bind_by_position(df: DataFrame, spec: schemas.TableSpec) -> DataFrame:
+    """Bind ``df``'s columns, by position, to the target table's input
+    columns (its columns in order, without generated ones such as ``id`` and
+    without the partition day), cast to the target types.
+
+    The input must have exactly as many columns as the target takes; a value
+    that does not fit its target type becomes null (use the conformance
+    checks first to reject such rows instead).
+    """
+    names = spec.data_columns
+    if len(df.columns) != len(names):
+        raise ValueError(f"{spec.name} takes {len(names)} columns by position, got {len(df.columns)}")
+    types = {f.name: f.dataType for f in spec.schema.fields}
+    return df.toDF(*names).select([F.col(n).try_cast(types[n]).alias(n) for n in names])

@@ -15,7 +15,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.functions.time import as_date
@@ -25,15 +24,6 @@ from ledgerline.sources.tables import read_source
 
 RERUN_DAY = "2022-11-01"
 
-TABLE_DAY_ROWS = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("p_date", T.DateType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
-
-
 class Interrupted(RuntimeError):
     """A run was stopped on purpose after a number of writes."""
 

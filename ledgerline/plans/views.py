@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.operators import filters
+from ledgerline.operators.conform import bind_by_position
 from ledgerline.sources import extract, tables
 from ledgerline.sources.tables import read_source
 
@@ -52,3 +53,10 @@ def extract_day(spark: SparkSession, source_dir: str, table: str = "src_transact
 def table_scan(spark: SparkSession, source_dir: str, table: str = "src_transactions", start=None, end=None) -> DataFrame:
     """A source table with its declared schema, optionally some days only."""
     return tables.table_scan(spark, source_dir, table, start, end)
+
+
+def align_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source rates bound by position onto the staging rates table's input
+    columns (all but the generated id), with the staging types."""
+    rates = read_source(spark, source_dir, "src_currencies")
+    return bind_by_position(rates, schemas.STAGING_RATES_SPEC)

@@ -63,3 +63,7 @@ SELECT d AS p_date,
             WHEN (year(DATE '2023-01-15') * 12 + month(DATE '2023-01-15')) - (year(d) * 12 + month(d)) >= 3
             THEN 'month' ELSE 'day' END AS grain
 FROM (SELECT DISTINCT CAST(transaction_dt AS DATE) AS d FROM src_transactions WHERE transaction_dt IS NOT NULL)"""
+
+ALIGN_COLUMNS = """
+SELECT date_update, currency_code, currency_code_with, TRY_CAST(currency_with_div AS DECIMAL(5, 3)) AS currency_with_div
+FROM src_currencies"""

@@ -78,6 +78,18 @@ class Warehouse:
     def schema(self, table: str) -> T.StructType:
         return TABLES[table][1] if table in TABLES else RUNS
 
+    def create_tables(self) -> list[str]:
+        """Create each declared table that does not exist yet as an empty,
+        typed table; returns the tables created.  Existing tables are left
+        as they are."""
+        made = []
+        for table in TABLES:
+            if not self.exists(table):
+                empty = self.spark.createDataFrame([], self.schema(table))
+                empty.write.partitionBy("p_date").parquet(self.path(table))
+                made.append(table)
+        return made
+
     def exists(self, table: str) -> bool:
         try:
             self.spark.read.schema(self.schema(table)).parquet(self.path(table))

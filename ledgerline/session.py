@@ -35,3 +35,35 @@ def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder for one run's tables, under the shared folder."""
     base = shared_dir(spark)
     return os.path.join(base, "ledgerline", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+# Session settings suited to large loads, applied by ``tune`` where unset:
+# adaptive execution sizes shuffle partitions from measured data, merges
+# small ones, splits skewed join partitions and rebalanced writes.
+RECOMMENDED = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+
+def tune(spark: SparkSession, shuffle_partitions: int | None = None) -> dict:
+    """Apply ``RECOMMENDED`` settings the session does not set yet.
+
+    ``shuffle_partitions`` sets the initial shuffle width (adaptive execution
+    coalesces it down); size it to a few thousand for tens of terabytes.
+    Returns the settings that were applied.
+    """
+    applied = {}
+    wanted = dict(RECOMMENDED)
+    if shuffle_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    for key, value in wanted.items():
+        if key == "spark.sql.shuffle.partitions" or spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied

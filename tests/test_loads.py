@@ -94,3 +94,12 @@ def test_mart_total_that_cannot_fit_fails(spark):
     df = spark.createDataFrame([(Decimal("100000000000000.000"),)], "t decimal(38,3)")
     with pytest.raises(Exception):
         df.select(as_measure(F.col("t"), "amount_total")).collect()
+
+
+def test_create_tables_makes_empty_typed_tables_once(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    made = wh.create_tables()
+    assert "operations" in made and "global_metrics" in made
+    assert wh.read("operations").count() == 0
+    assert wh.read("operations").schema == Warehouse(spark, scratch).schema("operations")
+    assert wh.create_tables() == []

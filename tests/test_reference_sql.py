@@ -40,6 +40,7 @@ CASES = {
     "dedup_transactions": (detail.dedup_transactions, views_sql.DEDUP_TRANSACTIONS),
     "dedup_rates": (detail.dedup_rates, views_sql.DEDUP_RATES),
     "age_tier": (layout.age_tier, views_sql.AGE_TIER),
+    "align_columns": (views.align_columns, views_sql.ALIGN_COLUMNS),
 }
 
 
