@@ -39,7 +39,7 @@ from ledgerline.operators.keys import assign_ids
 from ledgerline.operators.merge import DuplicateKeyError, upsert_rows
 from ledgerline.plans.detail import clean_operation_rows, clean_rate_rows
 from ledgerline.plans.warehouse import Warehouse
-from ledgerline.sources.extract import extract_source
+from ledgerline.sources.extract import extract_source, report_received
 from ledgerline.sources.tables import SOURCE_DATE_COLUMNS, read_source
 
 WriteHook = Callable[[str, str], None]
@@ -100,7 +100,7 @@ def stage_table(
     rows, rejects, per-day counts).  Returns (table, day, source, staged,
     rejected) per day.
     """
-    _, staging, rejects = STAGED_TABLES[table]
+    src_table, staging, rejects = STAGED_TABLES[table]
     is_tx = table == "transactions"
     reason = transaction_reason() if is_tx else rate_reason()
     columns = schemas.TRANSACTION_COLUMNS if is_tx else schemas.RATE_COLUMNS
@@ -117,6 +117,7 @@ def stage_table(
             )
             .collect()
         )
+        report_received(src_table, [(r.p_date, r.n) for r in counts])
         if any(r.ok for r in counts):
             good = classified.where(F.col("reason").isNull())
             if is_tx:

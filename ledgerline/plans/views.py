@@ -46,8 +46,9 @@ def project_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_day(spark: SparkSession, source_dir: str, table: str = "src_transactions", start=None, end=None) -> DataFrame:
-    """Source rows on days in [start, end), with ``p_date``."""
-    return extract.extract_source(spark, source_dir, table, start, end)
+    """Source rows on days in [start, end), with ``p_date``; rows received
+    per day are logged."""
+    return extract.extract_day(spark, source_dir, table, start, end)
 
 
 def table_scan(spark: SparkSession, source_dir: str, table: str = "src_transactions", start=None, end=None) -> DataFrame:

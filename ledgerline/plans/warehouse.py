@@ -53,6 +53,10 @@ TABLES = {
     "staging_currencies": ("staging/currencies", schemas.STAGED_RATES),
     "staging_transactions_rej": ("staging/transactions_rej", REJECTS_STORED),
     "staging_currencies_rej": ("staging/currencies_rej", REJECTS_STORED),
+    # Written only by the staging stream: its file sink keeps a commit log
+    # that readers follow, so batch appends must not share these folders.
+    "staging_transactions_stream": ("staging/transactions_stream", schemas.STAGED_TRANSACTIONS),
+    "staging_transactions_rej_stream": ("staging/transactions_rej_stream", REJECTS_STORED),
     "operations": ("detail/operations", schemas.DETAIL_OPERATIONS),
     "currencies": ("detail/currencies", schemas.DETAIL_RATES),
     "global_metrics": ("mart/global_metrics", T.StructType(schemas.MART.fields + [T.StructField("p_date", T.DateType())])),
