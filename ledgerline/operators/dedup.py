@@ -32,15 +32,16 @@ def least_row_per_key(df: DataFrame, key: list[str], order: list[str], nulls_las
     return out.select(*key, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
-def dedup_transactions(staged: DataFrame) -> DataFrame:
+def dedup_transactions(staged: DataFrame, complete: bool = False) -> DataFrame:
     """One staged operation row per (operation_id, transaction_dt).
 
     The kept row is the least by the remaining columns in table order,
     nulls after values.  Never keyed on the id alone: an operation at two
-    instants keeps both.
+    instants keeps both.  ``complete`` declares that no compared column
+    holds a null, which makes the comparison narrower.
     """
     order = [c for c in TRANSACTION_COLUMNS if c not in OPERATION_KEY]
-    return least_row_per_key(staged, OPERATION_KEY, order)
+    return least_row_per_key(staged, OPERATION_KEY, order, nulls_last=not complete)
 
 
 def dedup_rates(staged_rates: DataFrame) -> DataFrame:

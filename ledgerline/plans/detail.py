@@ -28,7 +28,7 @@ def clean_operation_rows(staged: DataFrame, start=None, end=None) -> DataFrame:
     """
     rows = staged.where(date_in_days(F.col("p_date"), start, end))
     rows = filter_sender(filter_complete(rows, schemas.TRANSACTION_COLUMNS))
-    return dedup_operation_rows(rows.select(*schemas.DETAIL_OPERATIONS.fieldNames()))
+    return dedup_operation_rows(rows.select(*schemas.DETAIL_OPERATIONS.fieldNames()), complete=True)
 
 
 def clean_rate_rows(staged_rates: DataFrame, start=None, end=None) -> DataFrame:

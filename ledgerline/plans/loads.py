@@ -96,9 +96,11 @@ def stage_table(
 ) -> list[tuple]:
     """Stage one extracted source table (rows with ``p_date``) into ``wh``.
 
-    The extract is classified once and kept for the three outputs (staged
-    rows, rejects, per-day counts).  Returns (table, day, source, staged,
-    rejected) per day.
+    The three outputs (per-day counts, staged rows, rejects) each recompute
+    the classification from the scan: it is row-local, and the count needs
+    only the columns the checks read, so recomputing is cheaper at scale
+    than caching a whole range of source rows.  Returns (table, day,
+    source, staged, rejected) per day.
     """
     src_table, staging, rejects = STAGED_TABLES[table]
     is_tx = table == "transactions"
@@ -106,44 +108,40 @@ def stage_table(
     columns = schemas.TRANSACTION_COLUMNS if is_tx else schemas.RATE_COLUMNS
     date_column = "transaction_dt" if is_tx else "date_update"
     classified = _skip_days(source, done or set()).withColumn("reason", reason)
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = (
-            classified.groupBy("p_date")
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.count_if(F.col("reason").isNull()).alias("ok"),
-                F.count_if(F.col("reason").isNotNull()).alias("rej"),
-            )
-            .collect()
+    counts = (
+        classified.groupBy("p_date")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("reason").isNull()).alias("ok"),
+            F.count_if(F.col("reason").isNotNull()).alias("rej"),
         )
-        report_received(src_table, [(r.p_date, r.n) for r in counts])
-        if any(r.ok for r in counts):
-            good = classified.where(F.col("reason").isNull())
-            if is_tx:
-                staged = good.select(staged_transaction_columns())
-            else:
-                staged = assign_ids(good.select(staged_rate_columns()), wh.max_id(staging))
-            wh.append(staging, staged)
-            wh.log("staging", staging, [(r.p_date, r.ok) for r in counts], run_id)
-        if on_write:
-            on_write("staging", staging)
-        if any(r.rej for r in counts):
-            bad = classified.where(F.col("reason").isNotNull()).select(
-                F.lit(f"src_{table}").alias("source_file"),
-                F.lit(None).cast("timestamp_ntz").alias("exported_at"),
-                F.lit(None).cast("bigint").alias("line_no"),
-                _as_line(columns).alias("raw_line"),
-                "reason",
-                F.to_date(date_column).alias("load_date"),
-                "p_date",
-            )
-            wh.append(rejects, bad)
-            wh.log("staging", rejects, [(r.p_date, r.rej) for r in counts], run_id)
-        if on_write:
-            on_write("staging", rejects)
-    finally:
-        classified.unpersist()
+        .collect()
+    )
+    report_received(src_table, [(r.p_date, r.n) for r in counts])
+    if any(r.ok for r in counts):
+        good = classified.where(F.col("reason").isNull())
+        if is_tx:
+            staged = good.select(staged_transaction_columns())
+        else:
+            staged = assign_ids(good.select(staged_rate_columns()), wh.max_id(staging))
+        wh.append(staging, staged)
+        wh.log("staging", staging, [(r.p_date, r.ok) for r in counts], run_id)
+    if on_write:
+        on_write("staging", staging)
+    if any(r.rej for r in counts):
+        bad = classified.where(F.col("reason").isNotNull()).select(
+            F.lit(f"src_{table}").alias("source_file"),
+            F.lit(None).cast("timestamp_ntz").alias("exported_at"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            _as_line(columns).alias("raw_line"),
+            "reason",
+            F.to_date(date_column).alias("load_date"),
+            "p_date",
+        )
+        wh.append(rejects, bad)
+        wh.log("staging", rejects, [(r.p_date, r.rej) for r in counts], run_id)
+    if on_write:
+        on_write("staging", rejects)
     return [(table, r.p_date, r.n, r.ok, r.rej) for r in counts]
 
 
