@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the layer entry points and the backfills."""
 
-from ledgerline.plans.mart_sql import LOAD_MART
+from ledgerline.plans.mart_sql import merged_mart
 from ledgerline.plans.staging_sql import CONFORMS, DETAIL, WITH_PAIRS
 
 # Rows per table and day of one staging run over all days.
@@ -23,9 +23,7 @@ UNION ALL
 SELECT 'currencies', p_date, CAST(count(*) AS BIGINT) FROM rates GROUP BY p_date"""
 
 # The mart after a backfill from 2022-10-01 to the last source day.
-BACKFILL = LOAD_MART.replace(
-    "FROM pairs WHERE status = 'done'", "FROM pairs WHERE status = 'done' AND p_date >= DATE '2022-10-01'"
-)
+BACKFILL = merged_mart("p_date >= DATE '2022-10-01'")
 
 # Rows per stored table and day after a backfill and a rerun of 2022-11-01.
 RERUN_DAY = f"""{WITH_PAIRS}, new AS (

@@ -14,12 +14,18 @@ SELECT operation_id, transaction_dt, rate_dt, amount, currency_with_div,
        CAST(amount * currency_with_div AS DECIMAL(26, 3)) AS amount_usd
 FROM pairs"""
 
-_DONE_AGG = f"""{WITH_PAIRS}, agg AS (
+def done_agg(days: str = "true") -> str:
+    """Pairs of completed operations aggregated per day and currency, for
+    days satisfying the ``days`` condition on ``p_date``."""
+    return f"""{WITH_PAIRS}, agg AS (
     SELECT p_date, currency_code, sum(amount * currency_with_div) AS total, count(*) AS n,
            count(DISTINCT account_number_from) AS m
-    FROM pairs WHERE status = 'done' GROUP BY p_date, currency_code
+    FROM pairs WHERE status = 'done' AND ({days}) GROUP BY p_date, currency_code
 )"""
 
+
+_DONE_AGG = done_agg()
+
 # Daily mart rows over all days.
 GLOBAL_METRICS = f"""{_DONE_AGG}
 SELECT p_date AS date_update, CAST(currency_code AS SMALLINT) AS currency_from,
@@ -90,9 +96,10 @@ SELECT coalesce(n.date_update, t.date_update) AS date_update,
        t.cnt_transactions AS old_cnt_transactions, n.cnt AS new_cnt_transactions
 FROM new n FULL OUTER JOIN mart_prior t ON n.date_update = t.date_update AND n.currency_from = t.currency_from"""
 
-# The stored mart with the new rows merged in: matched keys updated, new
-# keys inserted, nothing deleted.
-LOAD_MART = f"""{_DONE_AGG}, new AS (
+def merged_mart(days: str = "true") -> str:
+    """The stored mart with the new rows of the selected days merged in:
+    matched keys updated, new keys inserted, nothing deleted."""
+    return f"""{done_agg(days)}, new AS (
     SELECT p_date AS date_update, CAST(currency_code AS SMALLINT) AS currency_from,
            CAST(total AS DECIMAL(17, 3)) AS amount_total, CAST(n AS BIGINT) AS cnt_transactions,
            {ratio('n', 'm')} AS avg_transactions_per_account, CAST(m AS BIGINT) AS cnt_accounts_make_transactions
@@ -103,8 +110,9 @@ UNION ALL
 SELECT t.* FROM mart_prior t
 WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.date_update = t.date_update AND n.currency_from = t.currency_from)"""
 
+
+# The stored mart with every day's new rows merged in.
+LOAD_MART = merged_mart()
+
 # The stored mart with November's new rows merged in.
-MERGE_UPSERT_NOVEMBER = LOAD_MART.replace(
-    "FROM pairs WHERE status = 'done'",
-    "FROM pairs WHERE status = 'done' AND p_date >= DATE '2022-11-01' AND p_date < DATE '2022-12-01'",
-)
+MERGE_UPSERT_NOVEMBER = merged_mart("p_date >= DATE '2022-11-01' AND p_date < DATE '2022-12-01'")
