@@ -204,17 +204,23 @@ def load_rates(
 
 def batch_stats(rows: DataFrame, key: list[str], required: list[str]) -> list:
     """Per day: rows, rows missing a required value, and rows beyond the
-    first of their key, from one aggregation (keys determine their day)."""
+    first of their key.
+
+    Rows are grouped by key first (a key determines its day); rows that come
+    out of a deduplication are already partitioned by key, so that step
+    needs no shuffle, and only the per-key counts move for the day totals.
+    """
     missing = F.lit(False)
     for c in required:
         missing = missing | F.col(c).isNull()
+    per_key = rows.groupBy(*key).agg(
+        F.min("p_date").alias("p_date"),
+        F.count(F.lit(1)).alias("c"),
+        F.count_if(missing).alias("m"),
+    )
     return (
-        rows.groupBy("p_date")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(missing).alias("nulls"),
-            (F.count(F.lit(1)) - F.count_distinct(F.struct(*key))).alias("repeats"),
-        )
+        per_key.groupBy("p_date")
+        .agg(F.sum("c").alias("n"), F.sum("m").alias("nulls"), F.sum(F.col("c") - 1).alias("repeats"))
         .collect()
     )
 

@@ -101,3 +101,15 @@ def test_rates_keep_least_rate_and_its_least_id(spark):
     assert got == [(410, Decimal("1.100"), 1), (990, Decimal("1.000"), 5)]
     d = {r.currency_code: r.currency_with_div for r in dedup_rates(df.drop("id", "p_date")).collect()}
     assert d == {410: Decimal("1.100"), 990: Decimal("1.000")}
+
+
+def test_jdbc_day_predicates_are_half_open_days():
+    from ledgerline.sources.jdbc import day_predicates
+
+    preds = day_predicates("transaction_dt", "2022-10-30", "2022-11-02")
+    assert preds == [
+        "transaction_dt >= TIMESTAMP '2022-10-30 00:00:00' AND transaction_dt < TIMESTAMP '2022-10-31 00:00:00'",
+        "transaction_dt >= TIMESTAMP '2022-10-31 00:00:00' AND transaction_dt < TIMESTAMP '2022-11-01 00:00:00'",
+        "transaction_dt >= TIMESTAMP '2022-11-01 00:00:00' AND transaction_dt < TIMESTAMP '2022-11-02 00:00:00'",
+    ]
+    assert day_predicates("d", "2022-10-01", "2022-10-01") == []
