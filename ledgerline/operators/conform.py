@@ -72,44 +72,24 @@ def stage_rates(rates: DataFrame) -> DataFrame:
     return rates.where(F.col("date_update").isNotNull() & rate_reason().isNull()).select(staged_rate_columns())
 
 
-def _as_line(columns: list[str]) -> Column:
-    """Render a row as one semicolon-delimited line, for reject tables."""
+def as_line(columns: list[str]) -> Column:
+    """A row rendered as one semicolon-delimited line, for reject tables."""
     return F.to_csv(F.struct(*columns), {"sep": ";", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"})
 
 
-def reject_rows(df: DataFrame, reason: Column, columns: list[str], date_column: str, source: str) -> DataFrame:
-    """Rows of a source table that break the staging types, in reject form.
-
-    ``raw_line`` is the row as a delimited line and ``load_date`` its day;
-    rows without a timestamp are not rejected (they belong to no day).
-    """
-    return (
-        df.where(F.col(date_column).isNotNull())
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select(
-            F.lit(source).alias("source_file"),
-            F.lit(None).cast("timestamp_ntz").alias("exported_at"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            _as_line(columns).alias("raw_line"),
-            F.col("reason"),
-            F.to_date(date_column).alias("load_date"),
-        )
-    )
-
-
-def reject_transactions(transactions: DataFrame, source: str = "src_transactions") -> DataFrame:
-    return reject_rows(transactions, transaction_reason(), schemas.TRANSACTION_COLUMNS, "transaction_dt", source)
-
-
-def reject_rates(rates: DataFrame, source: str = "src_currencies") -> DataFrame:
-    return reject_rows(rates, rate_reason(), schemas.RATE_COLUMNS, "date_update", source)
-
-
-def stage_outcome(df: DataFrame, reason: Column, date_column: str) -> DataFrame:
-    """Per-row staging outcome (day and whether staged), rows with a day only."""
-    return df.where(F.col(date_column).isNotNull()).select(
-        F.to_date(date_column).alias("p_date"), reason.isNull().alias("staged")
+def reject_form(rejected: DataFrame, columns: list[str], date_column: str, source: str) -> DataFrame:
+    """Source rows that carry a ``reason``, in reject-table form: the source
+    name, the row as a delimited line, the reason and the row's day (as
+    ``load_date`` and ``p_date``)."""
+    day = F.to_date(date_column)
+    return rejected.select(
+        F.lit(source).alias("source_file"),
+        F.lit(None).cast("timestamp_ntz").alias("exported_at"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        as_line(columns).alias("raw_line"),
+        F.col("reason"),
+        day.alias("load_date"),
+        day.alias("p_date"),
     )
 
 

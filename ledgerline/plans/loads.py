@@ -29,6 +29,7 @@ from ledgerline.functions.time import as_date
 from ledgerline.operators.aggregates import daily_metrics
 from ledgerline.operators.conform import (
     rate_reason,
+    reject_form,
     staged_rate_columns,
     staged_transaction_columns,
     transaction_reason,
@@ -82,10 +83,6 @@ def _skip_days(df: DataFrame, done: set) -> DataFrame:
     return df.where(~F.col("p_date").isin(sorted(done))) if done else df
 
 
-def _as_line(columns: list[str]) -> F.Column:
-    return F.to_csv(F.struct(*columns), {"sep": ";", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"})
-
-
 def stage_table(
     wh: Warehouse,
     source: DataFrame,
@@ -129,15 +126,7 @@ def stage_table(
     if on_write:
         on_write("staging", staging)
     if any(r.rej for r in counts):
-        bad = classified.where(F.col("reason").isNotNull()).select(
-            F.lit(f"src_{table}").alias("source_file"),
-            F.lit(None).cast("timestamp_ntz").alias("exported_at"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            _as_line(columns).alias("raw_line"),
-            "reason",
-            F.to_date(date_column).alias("load_date"),
-            "p_date",
-        )
+        bad = reject_form(classified.where(F.col("reason").isNotNull()), columns, date_column, src_table)
         wh.append(rejects, bad)
         wh.log("staging", rejects, [(r.p_date, r.rej) for r in counts], run_id)
     if on_write:

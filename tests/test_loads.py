@@ -103,3 +103,16 @@ def test_create_tables_makes_empty_typed_tables_once(spark, scratch):
     assert wh.read("operations").count() == 0
     assert wh.read("operations").schema == Warehouse(spark, scratch).schema("operations")
     assert wh.create_tables() == []
+
+
+def test_refusals_name_the_problem(spark):
+    from ledgerline.operators.constraints import require_not_null
+    from ledgerline.operators.merge import require_unique
+
+    df = spark.createDataFrame([(1, "a"), (1, None), (2, "")], "k int, v string")
+    with pytest.raises(ConstraintError, match="v"):
+        require_not_null(df, ["k", "v"], "batch")
+    require_not_null(df.where("v IS NOT NULL"), ["k", "v"], "batch")
+    with pytest.raises(DuplicateKeyError):
+        require_unique(df, ["k"])
+    require_unique(df.where("k = 2"), ["k"])
