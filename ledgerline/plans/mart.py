@@ -10,7 +10,7 @@ operations twice in the value and the count but not in the senders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import as_measure, convert
@@ -165,3 +165,31 @@ def mart_changes(spark: SparkSession, source_dir: str, reporting_currency: int =
 def mart_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored mart in ascending date order."""
     return read_source(spark, source_dir, "mart_prior").orderBy("date_update")
+
+
+def top_senders(
+    spark: SparkSession, source_dir: str, k: int = 3, reporting_currency: int = REPORTING_CURRENCY
+) -> DataFrame:
+    """Per day and source currency, the ``k`` senders with the most converted
+    completed operation-rate pairs (ties by account number), with their
+    share of that day and currency's pairs.
+
+    A concentration report: one very active account can dominate a day's
+    count while the mart shows only totals.  Ranking runs over per-sender
+    totals, and the top-``k`` limit is applied within each input task before
+    the shuffle, so no task sorts all senders of a day.
+    """
+    ops, rates = _detail(spark, source_dir)
+    conv = converted_operations(ops, rates, reporting_currency)
+    per_sender = conv.groupBy("p_date", "currency_code", "account_number_from").agg(F.sum("pairs").alias("pairs"))
+    order = Window.partitionBy("p_date", "currency_code").orderBy(F.desc("pairs"), F.asc("account_number_from"))
+    ranked = per_sender.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    totals = conv.groupBy("p_date", "currency_code").agg(F.sum("pairs").alias("total"))
+    return ranked.join(totals, ["p_date", "currency_code"]).select(
+        F.col("p_date").alias("date_update"),
+        F.col("currency_code").alias("currency_from"),
+        "rank",
+        "account_number_from",
+        F.col("pairs").cast("bigint").alias("pairs"),
+        (F.col("pairs") / F.col("total")).cast("double").alias("share"),
+    )

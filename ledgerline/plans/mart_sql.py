@@ -116,3 +116,17 @@ LOAD_MART = merged_mart()
 
 # The stored mart with November's new rows merged in.
 MERGE_UPSERT_NOVEMBER = merged_mart("p_date >= DATE '2022-11-01' AND p_date < DATE '2022-12-01'")
+
+# The three senders with the most pairs per day and currency, with their share.
+TOP_SENDERS = f"""{WITH_PAIRS}, per_sender AS (
+    SELECT p_date, currency_code, account_number_from, count(*) AS pairs
+    FROM pairs WHERE status = 'done' GROUP BY ALL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY p_date, currency_code
+                                 ORDER BY pairs DESC, account_number_from) AS rank,
+           sum(pairs) OVER (PARTITION BY p_date, currency_code) AS total
+    FROM per_sender
+)
+SELECT p_date AS date_update, CAST(currency_code AS SMALLINT) AS currency_from, CAST(rank AS INTEGER) AS rank,
+       account_number_from, CAST(pairs AS BIGINT) AS pairs, CAST(pairs AS DOUBLE) / total AS share
+FROM ranked WHERE rank <= 3"""

@@ -17,6 +17,7 @@ CASES = {
     "tx_per_account": (mart.tx_per_account, mart_sql.TX_PER_ACCOUNT),
     "unconverted_operations": (mart.unconverted_operations, mart_sql.UNCONVERTED_OPERATIONS),
     "multi_rate_days": (mart.multi_rate_days, mart_sql.MULTI_RATE_DAYS),
+    "top_senders": (mart.top_senders, mart_sql.TOP_SENDERS),
     "merge_match": (mart.merge_match, mart_sql.MERGE_MATCH),
     "mart_changes": (mart.mart_changes, mart_sql.MART_CHANGES),
     "mart_by_date": (mart.mart_by_date, views_sql.MART_BY_DATE),
