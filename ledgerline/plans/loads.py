@@ -120,8 +120,11 @@ def stage_table(
         if is_tx:
             staged = good.select(staged_transaction_columns())
         else:
-            staged = assign_ids(good.select(staged_rate_columns()), wh.max_id(staging))
+            base = wh.max_id(staging)
+            staged = assign_ids(good.select(staged_rate_columns()), base)
         wh.append(staging, staged)
+        if not is_tx:
+            wh.note_max_id(staging, base + sum(r.ok for r in counts))
         wh.log("staging", staging, [(r.p_date, r.ok) for r in counts], run_id)
     if on_write:
         on_write("staging", staging)

@@ -69,6 +69,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._max_ids: dict[str, int] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -161,9 +162,21 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def max_id(self, table: str) -> int:
-        """Largest stored id of a table with an ``id`` column (0 when empty)."""
-        value = self.read(table).agg(F.max("id")).first()[0]
-        return int(value or 0)
+        """Largest stored id of a table with an ``id`` column (0 when empty).
+
+        The table is scanned only when this warehouse object has not
+        recorded its ids yet; after a write, ``note_max_id`` keeps the new
+        maximum, so repeated loads do not rescan a growing table (one writer
+        per table is assumed).
+        """
+        if table not in self._max_ids:
+            value = self.read(table).agg(F.max("id")).first()[0]
+            self._max_ids[table] = int(value or 0)
+        return self._max_ids[table]
+
+    def note_max_id(self, table: str, value: int) -> None:
+        """Record the largest id just written to ``table``."""
+        self._max_ids[table] = max(value, self._max_ids.get(table, 0))
 
     def log(self, layer: str, table: str, day_rows: list[tuple], run_id: str) -> None:
         """Record completed writes: one row per day written."""
