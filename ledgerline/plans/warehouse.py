@@ -63,6 +63,11 @@ TABLES = {
 }
 
 
+# Widest range read through a glob of day folders; wider ranges list the
+# table and rely on partition pruning.
+GLOB_DAY_LIMIT = 1000
+
+
 class Warehouse:
     """Stored tables of one load under ``root``."""
 
@@ -113,7 +118,9 @@ class Warehouse:
             wanted = sorted({as_date(d) for d in days})
         elif start is not None and end is not None:
             first, stop = as_date(start), as_date(end)
-            wanted = [first + dt.timedelta(days=i) for i in range(max(0, (stop - first).days))]
+            span = max(0, (stop - first).days)
+            if span <= GLOB_DAY_LIMIT:
+                wanted = [first + dt.timedelta(days=i) for i in range(span)]
         try:
             if wanted is None or table == "runs":
                 df = self.spark.read.schema(schema).parquet(self.path(table))

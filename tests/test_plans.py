@@ -45,3 +45,15 @@ def test_stored_day_reads_prune_partitions(spark, sf_small, scratch):
     text = plan(df)
     assert "PartitionFilters: [isnotnull(p_date" in text
     assert {r.p_date.isoformat() for r in df.select("p_date").distinct().collect()} == {"2022-10-02"}
+
+
+def test_wide_ranges_read_the_table_with_pruning(spark, sf_small, scratch):
+    from ledgerline.plans import loads
+
+    wh = Warehouse(spark, scratch)
+    loads.stage_range(wh, sf_small, "2022-10-01", "2022-10-04", tables=("transactions",))
+    narrow = wh.read("staging_transactions", "2022-10-02", "2022-10-04").count()
+    wide = wh.read("staging_transactions", "1990-01-01", "2022-10-04").count()
+    assert wide == wh.read("staging_transactions").count()
+    assert 0 < narrow < wide
+    assert "PartitionFilters" in plan(wh.read("staging_transactions", "1990-01-01", "2022-10-02"))
