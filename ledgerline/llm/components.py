@@ -23,21 +23,17 @@ def components(links: DataFrame) -> DataFrame:
     a skewed join that adaptive execution splits, not one long task.
     """
     stars = stored(_pairs(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))), "links")
-    state = _state(stars)
-    while True:
+    while not _are_stars(stars):
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = _least(both)
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = both.join(_least(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         large = stored(_pairs(large), "links")
         least = _least(large)
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         roots = least.select("a", F.col("least").alias("b"))
         stars = stored(_pairs(small.unionByName(roots)), "links")
-        before, state = state, _state(stars)
-        if state == before:
-            return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )
 
 
 def _pairs(links: DataFrame) -> DataFrame:
@@ -49,7 +45,10 @@ def _least(links: DataFrame) -> DataFrame:
     return stored(least.select("a", F.least("a", "least").alias("least")), "least")
 
 
-def _state(links: DataFrame) -> tuple:
-    """Changes whenever the set of links does."""
-    mixed = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
-    return tuple(links.agg(F.count("*"), mixed).first())
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node either has one smaller neighbour or is one."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("below")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("below"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("below").alias("below"), F.min("below").alias("least"))
+    return nodes.where("below > 1 or below > least").isEmpty()

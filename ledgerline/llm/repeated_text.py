@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -186,7 +187,7 @@ def _resolve(length: int) -> Callable:
     return resolve
 
 
-def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _cut(frames: Iterator[pd.DataFrame], with_text: bool) -> Iterator[pd.DataFrame]:
     """Take the spans out of each text and digest what is left."""
     for frame in frames:
         rows = []
@@ -200,18 +201,18 @@ def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 starts, ends = starts[opens], ends[np.append(np.flatnonzero(opens)[1:] - 1, len(ends) - 1)]
                 removed, runs = int((ends - starts).sum()), len(starts)
                 kept = b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)], strict=True))
-            rows.append((len(data), removed, runs, hashlib.sha256(kept).hexdigest(), kept))
+            rows.append((len(data), removed, runs, hashlib.sha256(kept).hexdigest(), kept if with_text else None))
         cut = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
         cut.insert(0, "doc_id", frame["doc_id"].to_numpy())
         yield cut
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True) -> DataFrame:
     """Each document without the bytes that repeat a document of smaller id.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
-    removed runs), ``kept_sha256`` and ``kept`` (the bytes that are left; a run
-    may begin or end within a character).  Null and empty texts have 0 bytes;
+    removed runs), ``kept_sha256`` and ``kept`` (the bytes that are left, null
+    without ``with_text``; a run may begin or end within a character).  Null and empty texts have 0 bytes;
     texts shorter than ``length`` stay whole; repetition within a document is
     no reason to remove; rows with the same id count as one document; a row
     without id stays whole; other columns are ignored.
@@ -238,10 +239,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     by_document = stored(spans.groupBy("doc").agg(F.collect_set("span").alias("spans")), "repeated-spans")
     joined = texts.join(by_document.hint("shuffle_hash"), texts.doc_id == by_document.doc, "left")
     return joined.select("doc_id", "text", "spans").mapInPandas(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+        partial(_cut, with_text=with_text), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each of the folder's documents, as a digest."""
-    return remove_repeats(table(spark, folder, "documents")).drop("kept")
+    return remove_repeats(table(spark, folder, "documents"), with_text=False).drop("kept")
