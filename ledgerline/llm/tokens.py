@@ -15,9 +15,11 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces remembered per worker before the memory is emptied and built anew.
-MEMORY_PIECES = 600_000
+MEMORY_PIECES = 1_500_000
 #: A space with white space on both sides belongs to one token with some of it.
 INNER_SPACE = re.compile(r"\s \s")
+#: Without this, every line feed ends a token and can end a piece too.
+DOUBLE_SPACE = re.compile(r"\s\s")
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -59,8 +61,11 @@ class Encoder:
             return np.array([*ids, end_id], np.uint32)
         if len(self._number) > MEMORY_PIECES:
             self._forget()
-        first, *rest = text.split(" ")
-        pieces = [first, *[" " + piece for piece in rest]] if first else [" " + piece for piece in rest]
+        if "\0" in text or DOUBLE_SPACE.search(text) or text[-1].isspace():
+            first, *rest = text.split(" ")
+            pieces = [first, *[" " + piece for piece in rest]]
+        else:
+            pieces = text.replace(" ", "\0 ").replace("\n", "\n\0").split("\0")
         number = self._number
         try:
             at = np.fromiter(map(number.__getitem__, pieces), np.int64, len(pieces))
