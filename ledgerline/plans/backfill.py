@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions.time import as_date
-from ledgerline.plans import loads
+from ledgerline.plans import daily, loads
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.tables import read_source
 
@@ -50,14 +50,21 @@ def run_backfill(
     reporting_currency: int = schemas.REPORTING_CURRENCY,
     on_write=None,
 ) -> DataFrame:
-    """Stage, detail and mart for [start, end) in layer order, resumable."""
+    """Stage, detail and mart for [start, end) in layer order.
+
+    A run of this range that was stopped is resumed; after one that ended, a
+    new run reads the whole range again and so picks up late rows.
+    """
     first, last = _range(wh.spark, source_dir, start, end)
     if last is None or first >= last:
         return loads.mart_rows(wh)
     name = f"backfill:{first}:{last}"
-    loads.stage_range(wh, source_dir, first, last, run_id=name, resume=True, on_write=on_write)
-    loads.load_detail(wh, first, last, run_id=name, resume=True, on_write=on_write)
-    return loads.load_mart(wh, first, last, reporting_currency, run_id=name, resume=True, on_write=on_write)
+    run_id = wh.open_run(name)
+    loads.stage_range(wh, source_dir, first, last, run_id=run_id, resume=True, on_write=on_write)
+    loads.load_detail(wh, first, last, run_id=run_id, resume=True, on_write=on_write)
+    mart = loads.load_mart(wh, first, last, reporting_currency, run_id=run_id, resume=True, on_write=on_write)
+    wh.end_run(name, run_id)
+    return mart
 
 
 def backfill(
@@ -113,13 +120,11 @@ def catchup_daily(
     upserting the mart before the next day starts; the mart afterwards."""
     wh = _prepare(spark, source_dir, warehouse, "catchup")
     first, last = _range(spark, source_dir, start, end)
-    day = first
-    while last is not None and day < last:
-        nxt = day + dt.timedelta(days=1)
-        loads.stage_range(wh, source_dir, day, nxt, run_id=f"daily:{day}")
-        loads.load_detail(wh, day, nxt, run_id=f"daily:{day}")
-        loads.load_mart(wh, day, nxt, reporting_currency, run_id=f"daily:{day}")
-        day = nxt
+    if last is not None and first < last:
+        wh.finish_replacements("global_metrics")
+        extracts = daily.split_by_day(wh, source_dir, first, last)
+        for offset in range((last - first).days):
+            daily.load_day(wh, extracts, first + dt.timedelta(days=offset), reporting_currency)
     return loads.mart_rows(wh)
 
 

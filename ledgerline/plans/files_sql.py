@@ -4,7 +4,8 @@ from ledgerline.plans.staging_sql import ratio
 
 _UUID = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
 _TS = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
-_FIELD = '(?:"(?:[^"]|"")*"|[^;"]*)'
+_FIELD = '(?:[^;"]|"[^"]*")*'
+_ENCLOSED = '"(?:[^"]|"")*"'
 
 
 def _int(v: str, t: str) -> str:
@@ -30,7 +31,7 @@ lines AS (
 ), fields AS (
     SELECT *, CASE WHEN regexp_full_match(text, '{_FIELD}(?:;{_FIELD})*') THEN len(raw) END AS n,
            list_transform(raw, lambda f: CASE WHEN f = '' THEN NULL
-                                         WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END) AS v
+                                         WHEN regexp_full_match(f, '{_ENCLOSED}') THEN replace(f[2:-2], '""', '"') ELSE f END) AS v
     FROM (SELECT *, regexp_extract_all(';' || text, ';({_FIELD})', 1) AS raw FROM lines)
 )"""
 

@@ -88,7 +88,7 @@ def stage_table(
     source: DataFrame,
     table: str,
     run_id: str,
-    done: set | None = None,
+    done: tuple[set, set] = (frozenset(), frozenset()),
     on_write: WriteHook | None = None,
 ) -> list[tuple]:
     """Stage one extracted source table (rows with ``p_date``) into ``wh``.
@@ -96,15 +96,17 @@ def stage_table(
     The three outputs (per-day counts, staged rows, rejects) each recompute
     the classification from the scan: it is row-local, and the count needs
     only the columns the checks read, so recomputing is cheaper at scale
-    than caching a whole range of source rows.  Returns (table, day,
-    source, staged, rejected) per day.
+    than caching a whole range of source rows.  ``done`` has the days whose
+    staged rows, and those whose rejects, this run has written before.
+    Returns (table, day, source, staged, rejected) per day.
     """
     src_table, staging, rejects = STAGED_TABLES[table]
     is_tx = table == "transactions"
     reason = transaction_reason() if is_tx else rate_reason()
     columns = schemas.TRANSACTION_COLUMNS if is_tx else schemas.RATE_COLUMNS
     date_column = "transaction_dt" if is_tx else "date_update"
-    classified = _skip_days(source, done or set()).withColumn("reason", reason)
+    done_staged, done_rejects = done
+    classified = _skip_days(source, done_staged & done_rejects).withColumn("reason", reason)
     counts = (
         classified.groupBy("p_date")
         .agg(
@@ -115,8 +117,8 @@ def stage_table(
         .collect()
     )
     report_received(src_table, [(r.p_date, r.n) for r in counts])
-    if any(r.ok for r in counts):
-        good = classified.where(F.col("reason").isNull())
+    if any(r.ok for r in counts if r.p_date not in done_staged):
+        good = _skip_days(classified, done_staged).where(F.col("reason").isNull())
         if is_tx:
             staged = good.select(staged_transaction_columns())
         else:
@@ -125,13 +127,13 @@ def stage_table(
         wh.append(staging, staged)
         if not is_tx:
             wh.note_max_id(staging, base + sum(r.ok for r in counts))
-        wh.log("staging", staging, [(r.p_date, r.ok) for r in counts], run_id)
+    wh.log("staging", staging, [(r.p_date, r.ok) for r in counts if r.p_date not in done_staged], run_id)
     if on_write:
         on_write("staging", staging)
-    if any(r.rej for r in counts):
-        bad = reject_form(classified.where(F.col("reason").isNotNull()), columns, date_column, src_table)
-        wh.append(rejects, bad)
-        wh.log("staging", rejects, [(r.p_date, r.rej) for r in counts], run_id)
+    if any(r.rej for r in counts if r.p_date not in done_rejects):
+        bad = _skip_days(classified, done_rejects).where(F.col("reason").isNotNull())
+        wh.append(rejects, reject_form(bad, columns, date_column, src_table))
+    wh.log("staging", rejects, [(r.p_date, r.rej) for r in counts if r.p_date not in done_rejects], run_id)
     if on_write:
         on_write("staging", rejects)
     return [(table, r.p_date, r.n, r.ok, r.rej) for r in counts]
@@ -152,9 +154,9 @@ def stage_range(
 
     def one(table: str) -> list[tuple]:
         src_name, staging, rejects = STAGED_TABLES[table]
-        done = set()
+        done = (set(), set())
         if resume:
-            done = wh.done_days("staging", staging, start, end) & wh.done_days("staging", rejects, start, end)
+            done = tuple(wh.done_days("staging", name, run_id, start, end) for name in (staging, rejects))
         source = extract_source(wh.spark, source_dir, src_name, start, end)
         return stage_table(wh, source, table, run_id, done, on_write)
 
@@ -174,8 +176,8 @@ def load_operations(
     """Append clean operations of [start, end) to detail; keys already stored
     are skipped (``on_conflict='ignore'``) or fail the run before any write
     (``'error'``).  Returns (day, clean rows) per day."""
-    done = wh.done_days("detail", "operations", start, end) if resume else set()
-    rows = _skip_days(clean_operation_rows(wh.read("staging_transactions", start, end), start, end), done)
+    done = wh.done_days("detail", "operations", run_id, start, end) if resume else set()
+    rows = clean_operation_rows(_skip_days(wh.read("staging_transactions", start, end), done), start, end)
     return _append_keyed(wh, rows, "operations", schemas.OPERATIONS_SPEC, start, end, on_conflict, run_id, on_write)
 
 
@@ -189,8 +191,8 @@ def load_rates(
     on_write: WriteHook | None = None,
 ) -> list[tuple]:
     """Append clean rates of [start, end) to detail, like ``load_operations``."""
-    done = wh.done_days("detail", "currencies", start, end) if resume else set()
-    rows = _skip_days(clean_rate_rows(wh.read("staging_currencies", start, end), start, end), done)
+    done = wh.done_days("detail", "currencies", run_id, start, end) if resume else set()
+    rows = clean_rate_rows(_skip_days(wh.read("staging_currencies", start, end), done), start, end)
     return _append_keyed(wh, rows, "currencies", schemas.RATES_SPEC, start, end, on_conflict, run_id, on_write)
 
 
@@ -242,7 +244,7 @@ def _append_keyed(wh, rows, table, spec, start, end, on_conflict, run_id, on_wri
         counts = [(r.p_date, r.n) for r in stats]
         if counts:
             wh.append(table, new)
-            wh.log("detail", table, counts, run_id)
+        wh.log("detail", table, counts, run_id)
         if on_write:
             on_write("detail", table)
     finally:
@@ -271,8 +273,10 @@ def load_detail(
 
 
 def seed_mart(wh: Warehouse, prior: DataFrame) -> None:
-    """Store existing mart rows as the starting mart."""
-    wh.overwrite_days("global_metrics", prior.withColumn("p_date", F.col("date_update")))
+    """Store existing mart rows as the starting mart, and apart as what it started from."""
+    dated = prior.withColumn("p_date", F.col("date_update"))
+    wh.overwrite_days("global_metrics_start", dated)
+    wh.overwrite_days("global_metrics", dated)
 
 
 def load_mart(
@@ -289,9 +293,11 @@ def load_mart(
 
     New rows are computed from detail; only days that get new rows are
     rewritten, from materialised merged rows; stored keys without a new row
-    keep their values.
+    keep their values.  A replacement of mart days that an earlier run left
+    unfinished is completed first.
     """
-    done = wh.done_days("mart", "global_metrics", start, end) if resume else set()
+    wh.finish_replacements("global_metrics")
+    done = wh.done_days("mart", "global_metrics", run_id, start, end) if resume else set()
     ops = _skip_days(wh.read("operations", start, end), done)
     rates = _skip_days(wh.read("currencies", start, end), done)
     new = daily_metrics(ops, rates, reporting_currency, days=days_bound(start, end))
@@ -322,7 +328,7 @@ def upsert_mart_rows(
     if bad:
         raise DuplicateKeyError(f"mart source: (day, nulls, repeated keys) {bad[:5]}")
     if stats:
-        wh.overwrite_days("global_metrics", merged)
+        wh.replace_days("global_metrics", merged)
         wh.log("mart", "global_metrics", [(r.p_date, r.n) for r in stats], run_id)
     if on_write:
         on_write("mart", "global_metrics")

@@ -59,6 +59,8 @@ TABLES = {
     "staging_transactions_rej_stream": ("staging/transactions_rej_stream", REJECTS_STORED),
     "operations": ("detail/operations", schemas.DETAIL_OPERATIONS),
     "currencies": ("detail/currencies", schemas.DETAIL_RATES),
+    # The mart as it was before any load of this warehouse.
+    "global_metrics_start": ("mart/global_metrics_start", T.StructType(schemas.MART.fields + [T.StructField("p_date", T.DateType())])),
     "global_metrics": ("mart/global_metrics", T.StructType(schemas.MART.fields + [T.StructField("p_date", T.DateType())])),
 }
 
@@ -88,6 +90,20 @@ class Warehouse:
     def schema(self, table: str) -> T.StructType:
         return TABLES[table][1] if table in TABLES else RUNS
 
+    def _stored(self, schema: T.StructType, path: str, base: str | None = None) -> DataFrame:
+        """Parquet rows at ``path``; none if nothing is stored there yet.
+
+        Any other failure to read is raised: taking it for an empty table
+        would let keys in twice.
+        """
+        reader = self.spark.read.schema(schema)
+        try:
+            return (reader.option("basePath", base) if base else reader).parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
     def create_tables(self) -> list[str]:
         """Create each declared table that does not exist yet as an empty,
         typed table; returns the tables created.  Existing tables are left
@@ -104,7 +120,9 @@ class Warehouse:
         try:
             self.spark.read.schema(self.schema(table)).parquet(self.path(table))
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
     def read(self, table: str, start=None, end=None, days: list | None = None) -> DataFrame:
@@ -121,16 +139,13 @@ class Warehouse:
             span = max(0, (stop - first).days)
             if span <= GLOB_DAY_LIMIT:
                 wanted = [first + dt.timedelta(days=i) for i in range(span)]
-        try:
-            if wanted is None or table == "runs":
-                df = self.spark.read.schema(schema).parquet(self.path(table))
-            elif not wanted:
-                df = self.spark.createDataFrame([], schema)
-            else:
-                pattern = os.path.join(self.path(table), "p_date={" + ",".join(d.isoformat() for d in wanted) + "}")
-                df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(pattern)
-        except AnalysisException:
+        if wanted is None or table == "runs":
+            df = self._stored(schema, self.path(table))
+        elif not wanted:
             df = self.spark.createDataFrame([], schema)
+        else:
+            pattern = os.path.join(self.path(table), "p_date={" + ",".join(d.isoformat() for d in wanted) + "}")
+            df = self._stored(schema, pattern, self.path(table))
         if start is not None or end is not None:
             df = df.where(date_in_days(F.col("p_date"), start, end))
         if days is not None:
@@ -149,6 +164,48 @@ class Warehouse:
         out = df.select(*cols).hint("rebalance", "p_date")
         out.write.mode("append").partitionBy("p_date").parquet(self.path(table))
 
+    def append_day(self, table: str, day: dt.date, df: DataFrame) -> None:
+        """Append rows of one day straight to its folder, without a shuffle."""
+        cols = [c for c in self.schema(table).fieldNames() if c != "p_date"]
+        df.select(*cols).write.mode("append").parquet(self.day_path(table, day))
+
+    def day_path(self, table: str, day: dt.date) -> str:
+        return os.path.join(self.path(table), f"p_date={day.isoformat()}")
+
+    def replace_days(self, table: str, df: DataFrame, days: list[dt.date] | None = None) -> None:
+        """Replace day partitions so that a stop in between loses nothing.
+
+        The new rows are stored apart and the replacement is recorded before
+        any partition changes; ``finish_replacements`` completes one that was
+        stopped.  ``days`` without rows in ``df`` become empty.
+        """
+        folder = os.path.join(self.root, "_materialized", f"replace-{uuid.uuid4().hex[:12]}")
+        df.select(*self.schema(table).fieldNames()).write.parquet(folder)
+        self.log("replace", table, [(day, 0) for day in days or [None]], folder)
+        self._replace(table, folder, days or [])
+
+    def _replace(self, table: str, folder: str, days: list[dt.date]) -> None:
+        rows = self.spark.read.schema(self.schema(table)).parquet(folder)
+        self.overwrite_days(table, rows)
+        if days:
+            kept = {r.p_date for r in rows.select("p_date").distinct().collect()}
+            for day in sorted(set(days) - kept):
+                none = self.spark.createDataFrame([], self.schema(table)).drop("p_date")
+                none.write.mode("overwrite").parquet(self.day_path(table, day))
+        self.log("replaced", table, [(None, 0)], folder)
+
+    def finish_replacements(self, table: str) -> int:
+        """Complete recorded replacements of ``table`` that were stopped; how many."""
+        runs = self.read("runs").where(F.col("table_name") == table)
+        begun = runs.where("layer = 'replace'").groupBy("run_id").agg(
+            F.min("finished_at").alias("at"), F.collect_set("p_date").alias("days")
+        )
+        ended = runs.where("layer = 'replaced'").select("run_id")
+        stopped = begun.join(ended, "run_id", "left_anti").orderBy("at").collect()
+        for row in stopped:
+            self._replace(table, row.run_id, row.days)
+        return len(stopped)
+
     def overwrite_days(self, table: str, df: DataFrame) -> None:
         """Replace exactly the day partitions present in ``df``."""
         cols = self.schema(table).fieldNames()
@@ -161,11 +218,12 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
-    def materialize(self, df: DataFrame, label: str) -> DataFrame:
+    def materialize(self, df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
         """Write ``df`` to a new folder and read it back, cutting its lineage
         (so a later overwrite of its inputs cannot change it)."""
         folder = os.path.join(self.root, "_materialized", f"{label}-{uuid.uuid4().hex[:12]}")
-        df.write.parquet(folder)
+        writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
+        writer.parquet(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def max_id(self, table: str) -> int:
@@ -187,16 +245,37 @@ class Warehouse:
 
     def log(self, layer: str, table: str, day_rows: list[tuple], run_id: str) -> None:
         """Record completed writes: one row per day written."""
+        self.log_writes([(layer, table, day, n) for day, n in day_rows], run_id)
+
+    def log_writes(self, writes: list[tuple], run_id: str) -> None:
+        """Record completed writes of several tables: (layer, table, day, rows) each."""
         now = dt.datetime.now().replace(microsecond=0)
-        rows = [(layer, table, d, run_id, int(n), now) for d, n in day_rows]
+        rows = [(layer, table, day, run_id, int(n), now) for layer, table, day, n in writes]
         if rows:
             folder = os.path.join(self.path("runs"), f"write_id={uuid.uuid4().hex}")
             self.spark.createDataFrame(rows, RUNS).write.parquet(folder)
 
-    def done_days(self, layer: str, table: str, start=None, end=None) -> set:
-        """Days whose write of ``table`` in ``layer`` completed."""
+    def open_run(self, name: str) -> str:
+        """Id of the run called ``name`` that has begun but not ended, or of a new one."""
+        runs = self.read("runs").where(F.col("table_name") == name)
+        ended = runs.where("layer = 'end'").select("run_id")
+        begun = runs.where("layer = 'begin'").join(ended, "run_id", "left_anti").select("run_id").first()
+        if begun:
+            return begun.run_id
+        run_id = f"{name}:{uuid.uuid4().hex[:12]}"
+        self.log("begin", name, [(None, 0)], run_id)
+        return run_id
+
+    def end_run(self, name: str, run_id: str) -> None:
+        """Record that a run ended; the next one of this name starts afresh."""
+        self.log("end", name, [(None, 0)], run_id)
+
+    def done_days(self, layer: str, table: str, run_id: str, start=None, end=None) -> set:
+        """Days whose write of ``table`` in ``layer`` the run completed."""
         runs = self.read("runs").select(*RUNS.fieldNames())
-        runs = runs.where((F.col("layer") == layer) & (F.col("table_name") == table))
+        runs = runs.where(
+            (F.col("layer") == layer) & (F.col("table_name") == table) & (F.col("run_id") == run_id)
+        )
         runs = runs.where(date_in_days(F.col("p_date"), start, end))
         return {r.p_date for r in runs.select("p_date").distinct().collect()}
 
