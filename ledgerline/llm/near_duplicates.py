@@ -76,29 +76,49 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return compared.where(F.col("shared") * 100 >= union * threshold).select("a", "b")
 
 
+def _agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Share of equal bins for every pair of two sides' signatures."""
+    equal = left[:, None, :] == right[None, :, :]
+    # Eight bins are summed at a time: a byte holds at most BINS / 8 of them.
+    eighths = equal.view(np.uint64).sum(axis=2)
+    return eighths[:, :, None].view(np.uint8).sum(axis=2) / BINS
+
+
+def _apart(left: tuple, right: tuple, most: int | None, threshold: int) -> Iterator[np.ndarray]:
+    """Pairs of two sides' rows that lie in different components and may be linked."""
+    for at in range(0, len(left[0]), 128):
+        ids, groups, sizes, signatures = (column[at : at + 128] for column in left)
+        agree = _agreement(signatures, right[3])
+        small = np.minimum(sizes[:, None], right[2][None, :]) * 100
+        large = np.maximum(sizes[:, None], right[2][None, :]) * threshold
+        agree[(agree < LEAST_AGREEMENT) | (groups[:, None] == right[1][None, :]) | (small < large)] = 0
+        if most and agree.shape[1] > most:
+            agree[agree < np.partition(agree, -most, axis=1)[:, [-most]]] = 0
+        i, j = np.nonzero(agree)
+        yield np.stack([ids[i], right[0][j]])
+
+
 def _across(most: int | None, threshold: int) -> Callable:
-    """Pairs of one block pair that lie in different components and may be linked."""
+    """Pairs of one block pair that lie in different components and may be linked.
+
+    Nothing has to be found within the largest component, so its rows are only
+    compared with those of the others.
+    """
 
     def across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
+            found = [np.zeros((2, 0), np.int64)]
             for row in batch.itertuples(index=False):
-                sides = [row.left] if row.i == row.j else [row.left, row.right]
-                ids, groups, sizes, signatures = zip(*(_unpacked(side) for side in sides), strict=True)
-                for at in range(0, len(ids[0]), 128):
-                    part = slice(at, at + 128)
-                    agree = (signatures[0][part, None, :] == signatures[-1][None, :, :]).mean(axis=2)
-                    small = np.minimum(sizes[0][part, None], sizes[-1][None, :]) * 100
-                    large = np.maximum(sizes[0][part, None], sizes[-1][None, :]) * threshold
-                    apart = groups[0][part, None] != groups[-1][None, :]
-                    agree[(agree < LEAST_AGREEMENT) | ~apart | (small < large)] = 0
-                    if most and agree.shape[1] > most:
-                        least = np.partition(agree, -most, axis=1)[:, -most]
-                        agree[agree < least[:, None]] = 0
-                    i, j = np.nonzero(agree)
-                    found.append(np.stack([ids[0][part][i], ids[-1][j]]))
-            pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-            pairs = np.unique(np.sort(pairs, axis=0), axis=1)
+                left = _unpacked(row.left)
+                right = left if row.i == row.j else _unpacked(row.right)
+                groups, counts = np.unique(np.concatenate([left[1], right[1]]), return_counts=True)
+                largest = groups[counts.argmax()]
+                others = [tuple(column[side[1] != largest] for column in side) for side in (left, right)]
+                found += _apart(others[0], right, most, threshold)
+                if row.i != row.j:
+                    rest = tuple(column[left[1] == largest] for column in left)
+                    found += _apart(others[1], rest, most, threshold)
+            pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
             yield pd.DataFrame({"a": pairs[0], "b": pairs[1]})
 
     return across
@@ -148,6 +168,16 @@ def _pairs_across(members: DataFrame, distinct: DataFrame, groups: DataFrame, mo
     return pairs.mapInPandas(_across(most, threshold), "a long, b long").distinct()
 
 
+def _nearest_hubs(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``: parts of components, in two steps along the stars.
+
+    Rows of one part are linked for certain; a component can still have several.
+    """
+    least = stored(links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component")), "hubs")
+    above = least.select(F.col("node").alias("component"), F.col("component").alias("above"))
+    return least.join(above, "component", "left").select("node", F.coalesce("above", "component").alias("component"))
+
+
 def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: int = THRESHOLD) -> DataFrame:
     """Near-duplicate groups of documents.
 
@@ -168,13 +198,11 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshol
         "shingles",
     )
     linkable = described.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    firsts = stored(
-        linkable.groupBy("name", "second_name").agg(F.min("doc_id").alias("id")), "different-sets"
-    )
+    first = F.min_by(F.struct("doc_id", "n_shingles", "bands", "signature"), "doc_id").alias("first")
     distinct = stored(
-        linkable.join(firsts.select("id"), linkable.doc_id == firsts.id, "left_semi")
-        .select(F.col("doc_id").alias("id"), "n_shingles", "bands", "signature")
-        .dropDuplicates(["id"]),
+        linkable.groupBy("name", "second_name").agg(first).select(
+            "name", "second_name", F.col("first.doc_id").alias("id"), "first.n_shingles", "first.bands", "first.signature"
+        ),
         "different-documents",
     )
 
@@ -194,17 +222,18 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshol
     )
     stars = members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     links = stored(_confirmed(stars, sets, threshold), "confirmed")
-    groups = components(links)
+    groups = _nearest_hubs(links)
     for most in (FIRST_PARTNERS, None):
         pairs = _pairs_across(members.where("size > 2"), distinct, groups, most, threshold)
         more = stored(_confirmed(pairs, sets, threshold), "confirmed")
-        if more.isEmpty():
-            continue
-        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = components(known.unionByName(more))
+        if most:
+            groups = components(links.unionByName(more))
+        elif not more.isEmpty():
+            known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            groups = components(known.unionByName(more))
 
     named = stored(
-        firsts.join(groups, firsts.id == groups.node, "left").select(
+        distinct.join(groups, distinct.id == groups.node, "left").select(
             "name", "second_name", F.coalesce("component", "id").alias("component_id")
         ),
         "document-components",
