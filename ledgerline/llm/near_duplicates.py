@@ -84,10 +84,14 @@ def _agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return eighths[:, :, None].view(np.uint8).sum(axis=2) / BINS
 
 
-def _apart(left: tuple, right: tuple, most: int | None, threshold: int) -> Iterator[np.ndarray]:
-    """Pairs of two sides' rows that lie in different components and may be linked."""
+def _apart(row, left: tuple, right: tuple, most: int | None, threshold: int) -> Iterator[np.ndarray]:
+    """Pairs of two sides' rows that lie in different components and may be linked.
+
+    A pair is left to the bucket of the first band it shares; those with the
+    bucket's hub have been compared.
+    """
     for at in range(0, len(left[0]), 128):
-        ids, groups, sizes, signatures = (column[at : at + 128] for column in left)
+        ids, groups, sizes, signatures, bands = (column[at : at + 128] for column in left)
         agree = _agreement(signatures, right[3])
         small = np.minimum(sizes[:, None], right[2][None, :]) * 100
         large = np.maximum(sizes[:, None], right[2][None, :]) * threshold
@@ -95,7 +99,10 @@ def _apart(left: tuple, right: tuple, most: int | None, threshold: int) -> Itera
         if most and agree.shape[1] > most:
             agree[agree < np.partition(agree, -most, axis=1)[:, [-most]]] = 0
         i, j = np.nonzero(agree)
-        yield np.stack([ids[i], right[0][j]])
+        shared = bands[i] == right[4][j]
+        is_first = bands[i, shared.argmax(axis=1)] == row.bucket
+        is_new = is_first & (ids[i] != row.hub) & (right[0][j] != row.hub)
+        yield np.stack([ids[i[is_new]], right[0][j[is_new]]])
 
 
 def _across(most: int | None, threshold: int) -> Callable:
@@ -114,10 +121,10 @@ def _across(most: int | None, threshold: int) -> Callable:
                 groups, counts = np.unique(np.concatenate([left[1], right[1]]), return_counts=True)
                 largest = groups[counts.argmax()]
                 others = [tuple(column[side[1] != largest] for column in side) for side in (left, right)]
-                found += _apart(others[0], right, most, threshold)
+                found += _apart(row, others[0], right, most, threshold)
                 if row.i != row.j:
                     rest = tuple(column[left[1] == largest] for column in left)
-                    found += _apart(others[1], rest, most, threshold)
+                    found += _apart(row, others[1], rest, most, threshold)
             pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
             yield pd.DataFrame({"a": pairs[0], "b": pairs[1]})
 
@@ -130,13 +137,14 @@ def _unpacked(rows) -> tuple[np.ndarray, ...]:
         np.array([row["group"] for row in rows], np.int64),
         np.array([row["n_shingles"] for row in rows], np.int64),
         np.frombuffer(b"".join(row["signature"] for row in rows), np.uint8).reshape(-1, BINS),
+        np.array([row["bands"] for row in rows], np.int64).reshape(-1, BANDS),
     )
 
 
 def _pairs_across(members: DataFrame, distinct: DataFrame, groups: DataFrame, most: int | None, threshold: int) -> DataFrame:
     """Possible links between the components of each bucket."""
     grouped = members.join(groups, members.id == groups.node, "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("group")
+        "bucket", "hub", "id", F.coalesce("component", "id").alias("group")
     )
     of_bucket = Window.partitionBy("bucket")
     split = grouped.select(
@@ -144,27 +152,27 @@ def _pairs_across(members: DataFrame, distinct: DataFrame, groups: DataFrame, mo
         (F.min("group").over(of_bucket) != F.max("group").over(of_bucket)).alias("is_split"),
         F.ceil(F.count("*").over(of_bucket) / BLOCK_ROWS).cast("int").alias("n_blocks"),
     ).where("is_split")
-    signed = split.join(distinct.select("id", "n_shingles", "signature"), "id")
+    signed = split.join(distinct.select("id", "n_shingles", "signature", "bands"), "id")
     block = F.pmod(F.xxhash64("id"), "n_blocks").cast("int").alias("block")
     blocks = stored(
-        signed.groupBy("bucket", "n_blocks", block).agg(
-            F.collect_list(F.struct("id", "group", "n_shingles", "signature")).alias("rows")
+        signed.groupBy("bucket", "hub", "n_blocks", block).agg(
+            F.collect_list(F.struct("id", "group", "n_shingles", "signature", "bands")).alias("rows")
         ),
         "bucket-blocks",
     )
     whole = blocks.where("n_blocks = 1").select(
-        F.lit(0).alias("i"), F.lit(0).alias("j"), F.col("rows").alias("left"), F.lit(None).cast(blocks.schema["rows"].dataType).alias("right")
+        "bucket", "hub", F.lit(0).alias("i"), F.lit(0).alias("j"), F.col("rows").alias("left"), F.lit(None).cast(blocks.schema["rows"].dataType).alias("right")
     )
     parts = blocks.where("n_blocks > 1")
     left = parts.select(
-        "bucket", F.col("block").alias("i"), F.col("rows").alias("left"),
+        "bucket", "hub", F.col("block").alias("i"), F.col("rows").alias("left"),
         F.explode(F.sequence(F.col("block"), F.col("n_blocks") - 1)).alias("j"),
     )
     right = parts.select(
         "bucket", F.col("block").alias("j"), F.col("rows").alias("right"),
         F.explode(F.sequence(F.lit(0), F.col("block"))).alias("i"),
     )
-    pairs = whole.unionByName(left.join(right, ["bucket", "i", "j"]).select("i", "j", "left", "right"))
+    pairs = whole.unionByName(left.join(right, ["bucket", "i", "j"]).select("bucket", "hub", "i", "j", "left", "right"))
     return pairs.mapInPandas(_across(most, threshold), "a long, b long").distinct()
 
 
