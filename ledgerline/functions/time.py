@@ -48,6 +48,18 @@ def cut_to_seconds(col: Column) -> Column:
     return F.timestamp_add("MICROSECOND", -micros, col)
 
 
+def millis_between(start: Column, end: Column) -> Column:
+    """Whole milliseconds from ``start`` to ``end`` by the wall clock: no
+    session time zone, so no clock change, comes in."""
+
+    def of_day(ts: Column) -> Column:
+        millis = F.extract(F.lit("SECOND"), ts) * 1000
+        return (F.hour(ts) * 60 + F.minute(ts)) * 60_000 + F.floor(millis)
+
+    days = F.date_diff(F.to_date(end), F.to_date(start)).cast("bigint")
+    return (days * 86_400_000 + of_day(end) - of_day(start)).cast("bigint")
+
+
 def in_days(ts: Column, start=None, end=None) -> Column:
     """True when ``ts`` falls on a day in the half-open range [start, end).
 

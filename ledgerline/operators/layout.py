@@ -31,19 +31,20 @@ def write_clustered(
     hash_columns: list[str],
     sort_columns: list[str],
     buckets: int,
+    partition_columns: list[str] | None = None,
 ) -> None:
     """Store ``df`` as a bucketed table: rows spread by a hash of
     ``hash_columns`` into ``buckets`` buckets, each file sorted by
-    ``sort_columns``.
+    ``sort_columns``; ``partition_columns`` split it into folders first.
 
     Rows are first hash-partitioned with the same hash and bucket count, so
     each write task holds exactly one bucket and writes one sorted file; the
     table is registered in the session catalog at ``path``, and later joins
     or aggregations on the hash columns read it without a shuffle.
     """
+    writer = df.repartition(buckets, *hash_columns).write.mode("overwrite")
     (
-        df.repartition(buckets, *hash_columns)
-        .write.mode("overwrite")
+        writer.partitionBy(*partition_columns or [])
         .bucketBy(buckets, *hash_columns)
         .sortBy(*sort_columns)
         .option("path", path)

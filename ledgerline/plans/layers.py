@@ -19,7 +19,7 @@ from ledgerline.plans import loads
 from ledgerline.plans.mart import global_metrics
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.extract import extract_days, extract_source
-from ledgerline.sources.tables import read_source
+from ledgerline.sources.tables import read_source, table_path
 
 INGEST_TABLES = [("currencies", "date_update"), ("transactions", "transaction_dt")]
 INSERT_SPLIT_DAY = "2022-11-15"
@@ -126,13 +126,20 @@ def ingest_tables(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Extract and stage every configured (table, date column) pair; rows
-    received per table (0 when it has none in the range)."""
+    received per table (0 when it has none in the range).
+
+    Tables other than the two with declared staging types are those of the
+    source folder; their rows are staged unchanged, one partition per day.
+    """
     wh = _wh(spark, warehouse, "ingest")
     out = []
     for table, date_column in tables or INGEST_TABLES:
-        src_name = loads.STAGED_TABLES[table][0]
-        source = read_source(spark, source_dir, src_name)
-        extracted = extract_days(source, date_column, start, end)
-        per_day = loads.stage_table(wh, extracted, table, "ingest")
-        out.append((table, sum(r[2] for r in per_day)))
+        if table in loads.STAGED_TABLES:
+            source = read_source(spark, source_dir, loads.STAGED_TABLES[table][0])
+            extracted = extract_days(source, date_column, start, end)
+            per_day = loads.stage_table(wh, extracted, table, "ingest")
+            out.append((table, sum(r[2] for r in per_day)))
+        else:
+            extracted = extract_days(spark.read.parquet(table_path(source_dir, table)), date_column, start, end)
+            out.append((table, loads.stage_unchanged(wh, extracted, table, "ingest")))
     return spark.createDataFrame(out, INGEST_COUNTS)

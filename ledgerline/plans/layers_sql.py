@@ -54,20 +54,36 @@ SELECT 'currencies' AS table_name, CAST(count(*) AS BIGINT) AS rows_received FRO
 UNION ALL
 SELECT 'transactions', CAST(count(*) AS BIGINT) FROM src_transactions WHERE transaction_dt IS NOT NULL"""
 
-# Age tiers of the detail operations as of 2023-01-15.
-TIERED_COMPACTION = f"""{DETAIL}, tiered AS (
-    SELECT p_date,
-           CASE WHEN year(DATE '2023-01-15') - year(p_date) >= 2 THEN date_trunc('year', p_date)
+_TIER = """CASE WHEN year(DATE '2023-01-15') - year(p_date) >= 2 THEN date_trunc('year', p_date)
                 WHEN (year(DATE '2023-01-15') * 12 + month(DATE '2023-01-15')) - (year(p_date) * 12 + month(p_date)) >= 3
                 THEN date_trunc('month', p_date) ELSE p_date END::DATE AS tier_start,
            CASE WHEN year(DATE '2023-01-15') - year(p_date) >= 2 THEN 'year'
                 WHEN (year(DATE '2023-01-15') * 12 + month(DATE '2023-01-15')) - (year(p_date) * 12 + month(p_date)) >= 3
-                THEN 'month' ELSE 'day' END AS grain
-    FROM ops
+                THEN 'month' ELSE 'day' END AS grain"""
+
+# Age tiers of the detail operations as of 2023-01-15.
+TIERED_COMPACTION = f"""{DETAIL}, tiered AS (
+    SELECT p_date, {_TIER} FROM ops
 )
 SELECT tier_start, grain, CAST(count(*) AS BIGINT) AS rows, min(p_date) AS first_day, max(p_date) AS last_day
 FROM tiered GROUP BY tier_start, grain"""
 
+# Age tiers of all five stored tables as of 2023-01-15.
+WAREHOUSE_LAYOUT = f"""{WITH_PAIRS}, stored AS (
+    SELECT 'staging_transactions' AS table_name, p_date FROM staged_ops
+    UNION ALL SELECT 'staging_currencies', p_date FROM staged_rates
+    UNION ALL SELECT 'operations', p_date FROM ops
+    UNION ALL SELECT 'currencies', p_date FROM rates
+    UNION ALL SELECT 'global_metrics', date_update FROM (
+        SELECT date_update, currency_from FROM mart_prior
+        UNION SELECT p_date, currency_code FROM pairs WHERE status = 'done'
+    )
+), tiered AS (
+    SELECT table_name, p_date, {_TIER} FROM stored
+)
+SELECT table_name, tier_start, grain, CAST(count(*) AS BIGINT) AS rows, min(p_date) AS first_day, max(p_date) AS last_day
+FROM tiered GROUP BY table_name, tier_start, grain"""
+
 # Staged operations of all days with their day (what staging streams store).
 STAGED_OPERATIONS = f"""{DETAIL}
 SELECT operation_id, account_number_from, account_number_to, currency_code, country, status, transaction_type,

@@ -37,6 +37,7 @@ from ledgerline.operators.conform import (
 from ledgerline.operators.constraints import ConstraintError, require_new_keys
 from ledgerline.operators.joins import days_bound
 from ledgerline.operators.keys import assign_ids
+from ledgerline.operators.layout import write_days
 from ledgerline.operators.merge import DuplicateKeyError, upsert_rows
 from ledgerline.plans.detail import clean_operation_rows, clean_rate_rows
 from ledgerline.plans.warehouse import Warehouse
@@ -90,6 +91,7 @@ def stage_table(
     run_id: str,
     done: tuple[set, set] = (frozenset(), frozenset()),
     on_write: WriteHook | None = None,
+    source_name: str | None = None,
 ) -> list[tuple]:
     """Stage one extracted source table (rows with ``p_date``) into ``wh``.
 
@@ -98,9 +100,11 @@ def stage_table(
     only the columns the checks read, so recomputing is cheaper at scale
     than caching a whole range of source rows.  ``done`` has the days whose
     staged rows, and those whose rejects, this run has written before.
-    Returns (table, day, source, staged, rejected) per day.
+    Rejects name ``source_name`` (by default the table's own source) as their
+    origin.  Returns (table, day, source, staged, rejected) per day.
     """
     src_table, staging, rejects = STAGED_TABLES[table]
+    src_table = source_name or src_table
     is_tx = table == "transactions"
     reason = transaction_reason() if is_tx else rate_reason()
     columns = schemas.TRANSACTION_COLUMNS if is_tx else schemas.RATE_COLUMNS
@@ -139,6 +143,16 @@ def stage_table(
     return [(table, r.p_date, r.n, r.ok, r.rej) for r in counts]
 
 
+def stage_unchanged(wh: Warehouse, source: DataFrame, table: str, run_id: str) -> int:
+    """Append the rows of a table without declared staging types (with
+    ``p_date``) to ``staging/<table>``; the number of rows received."""
+    counts = [(r.p_date, r["count"]) for r in source.groupBy("p_date").count().collect()]
+    report_received(table, counts)
+    write_days(source, wh.path(f"staging/{table}"))
+    wh.log("staging", table, counts, run_id)
+    return sum(n for _, n in counts)
+
+
 def stage_range(
     wh: Warehouse,
     source_dir: str,

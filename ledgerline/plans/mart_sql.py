@@ -14,10 +14,10 @@ SELECT operation_id, transaction_dt, rate_dt, amount, currency_with_div,
        CAST(amount * currency_with_div AS DECIMAL(26, 3)) AS amount_usd
 FROM pairs"""
 
-def done_agg(days: str = "true") -> str:
+def done_agg(days: str = "true", with_pairs: str = WITH_PAIRS) -> str:
     """Pairs of completed operations aggregated per day and currency, for
     days satisfying the ``days`` condition on ``p_date``."""
-    return f"""{WITH_PAIRS}, agg AS (
+    return f"""{with_pairs}, agg AS (
     SELECT p_date, currency_code, sum(amount * currency_with_div) AS total, count(*) AS n,
            count(DISTINCT account_number_from) AS m
     FROM pairs WHERE status = 'done' AND ({days}) GROUP BY p_date, currency_code
@@ -96,10 +96,10 @@ SELECT coalesce(n.date_update, t.date_update) AS date_update,
        t.cnt_transactions AS old_cnt_transactions, n.cnt AS new_cnt_transactions
 FROM new n FULL OUTER JOIN mart_prior t ON n.date_update = t.date_update AND n.currency_from = t.currency_from"""
 
-def merged_mart(days: str = "true") -> str:
+def merged_mart(days: str = "true", with_pairs: str = WITH_PAIRS) -> str:
     """The stored mart with the new rows of the selected days merged in:
     matched keys updated, new keys inserted, nothing deleted."""
-    return f"""{done_agg(days)}, new AS (
+    return f"""{done_agg(days, with_pairs)}, new AS (
     SELECT p_date AS date_update, CAST(currency_code AS SMALLINT) AS currency_from,
            CAST(total AS DECIMAL(17, 3)) AS amount_total, CAST(n AS BIGINT) AS cnt_transactions,
            {ratio('n', 'm')} AS avg_transactions_per_account, CAST(m AS BIGINT) AS cnt_accounts_make_transactions

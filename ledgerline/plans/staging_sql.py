@@ -21,17 +21,22 @@ REASON = """
     END
 """
 
-# Staged operations of all days.
-STAGED_OPS = f"""
+def staged_from(source: str, more: str = "") -> str:
+    """Staged operations of a table with the source's columns, ``more`` columns kept."""
+    return f"""
 staged_ops AS (
     SELECT lower(operation_id) AS operation_id, account_number_from, account_number_to, currency_code,
            country, status, transaction_type, amount,
            date_trunc('millisecond', transaction_dt) AS transaction_dt,
-           CAST(transaction_dt AS DATE) AS p_date
-    FROM src_transactions
+           CAST(transaction_dt AS DATE) AS p_date{more}
+    FROM {source}
     WHERE transaction_dt IS NOT NULL AND {CONFORMS}
 )"""
 
+
+# Staged operations of all days.
+STAGED_OPS = staged_from("src_transactions")
+
 # Detail operations of all days (needs STAGED_OPS).
 DETAIL_OPS = """
 ops AS (

@@ -58,6 +58,9 @@ SOURCE_TRANSACTIONS = T.StructType(
     ]
 )
 
+# Operations as a feed delivers them, with the time of their delivery.
+TRANSACTION_FEED = T.StructType([T.StructField("arrived_at", T.TimestampNTZType()), *SOURCE_TRANSACTIONS.fields])
+
 SOURCE_RATES = T.StructType(
     [
         T.StructField("date_update", T.TimestampNTZType()),

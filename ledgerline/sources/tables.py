@@ -1,7 +1,8 @@
 """Read stored or source tables with their declared schema.
 
 A source folder holds one Parquet dataset per table, named ``<table>.parquet``:
-``src_transactions``, ``src_currencies``, ``export_lines`` and ``mart_prior``.
+``src_transactions``, ``src_currencies``, ``transaction_feed``, ``export_lines``
+and ``mart_prior``.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from ledgerline.functions.time import in_days
 SOURCE_SCHEMAS = {
     "src_transactions": schemas.SOURCE_TRANSACTIONS,
     "src_currencies": schemas.SOURCE_RATES,
+    "transaction_feed": schemas.TRANSACTION_FEED,
     "export_lines": schemas.EXPORT_LINES,
     "mart_prior": schemas.MART,
 }

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-SOURCE_TABLES = ["src_transactions", "src_currencies", "export_lines", "mart_prior"]
+SOURCE_TABLES = ["src_transactions", "src_currencies", "transaction_feed", "export_lines", "mart_prior"]
 
 
 def duck_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:

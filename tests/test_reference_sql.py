@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import detail, layout, mart, mart_sql, quality, quality_sql, views, views_sql
+from ledgerline.plans import accounts, accounts_sql, detail, history, history_sql, layout, mart, mart_sql, quality, quality_sql, views, views_sql
 from ledgerline.sources import extract
 from tests.helpers import assert_same_rows
 
@@ -41,6 +41,9 @@ CASES = {
     "dedup_transactions": (detail.dedup_transactions, views_sql.DEDUP_TRANSACTIONS),
     "dedup_rates": (detail.dedup_rates, views_sql.DEDUP_RATES),
     "age_tier": (layout.age_tier, views_sql.AGE_TIER),
+    "account_flows": (accounts.account_flows, accounts_sql.ACCOUNT_FLOWS),
+    "operation_lifecycle": (accounts.operation_lifecycle, accounts_sql.OPERATION_LIFECYCLE),
+    "mart_history": (history.mart_history, history_sql.MART_HISTORY),
     "align_columns": (views.align_columns, views_sql.ALIGN_COLUMNS),
 }
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import backfill, files, files_sql, layers, layers_sql, layout, mart_sql, views_sql
+from ledgerline.plans import backfill, files, files_sql, intake, intake_sql, layers, layers_sql, layout, mart_sql, views_sql
 from tests.helpers import assert_same_rows
 
 CASES = {
@@ -22,6 +22,8 @@ CASES = {
     "partitioned_write": (layout.partitioned_write, views_sql.CLEAN_OPERATIONS),
     "clustered_write": (layout.clustered_write, views_sql.CLEAN_OPERATIONS),
     "tiered_compaction": (layout.tiered_compaction, layers_sql.TIERED_COMPACTION),
+    "warehouse_layout": (layout.warehouse_layout, layers_sql.WAREHOUSE_LAYOUT),
+    "stage_through_files": (intake.stage_through_files, layers_sql.STAGED_OPERATIONS),
     "csv_roundtrip": (files.csv_roundtrip, views_sql.EXTRACT_DAY),
 }
 
@@ -31,6 +33,7 @@ FILE_CASES = {
     "reject_summary": (files.reject_summary, files_sql.REJECT_SUMMARY),
     "load_export_files": (files.load_export_files, files_sql.LOAD_EXPORT_FILES),
     "reexport_delta": (files.reexport_delta, files_sql.REEXPORT_DELTA),
+    "all_sources_to_mart": (intake.all_sources_to_mart, intake_sql.ALL_SOURCES_TO_MART),
     "files_to_mart": (files.files_to_mart, files_sql.FILES_TO_MART),
 }
 
@@ -49,6 +52,20 @@ def test_file_job_matches_sql(spark, request, folder, name):
     assert_same_rows(job(spark, source), sql, source)
 
 
+def test_any_table_can_be_ingested(spark, sf_small):
+    from ledgerline.plans.warehouse import Warehouse
+
+    wh = Warehouse.fresh(spark, "ingest-test")
+    tables = [("transactions", "transaction_dt"), ("transaction_feed", "arrived_at")]
+    received = {r.table_name: r.rows_received for r in layers.ingest_tables(spark, sf_small, tables, warehouse=wh).collect()}
+    feed = spark.read.parquet(f"{sf_small}/transaction_feed.parquet")
+    assert received["transaction_feed"] == feed.count() > 0
+    stored = spark.read.schema(feed.schema).parquet(wh.path("staging/transaction_feed")).select(*feed.columns)
+    assert stored.exceptAll(feed).isEmpty() and feed.exceptAll(stored).isEmpty()
+    alone = layers.ingest_tables(spark, sf_small, tables[:1]).first()
+    assert alone.rows_received == received["transactions"]
+
+
 def test_rates_from_files_get_unique_positive_ids(spark, sf_small):
     rows = files.bulk_load_rates(spark, sf_small).collect()
     ids = [r.id for r in rows]
