@@ -1,9 +1,10 @@
 """Extract a page's main text as its best-scoring contiguous region.
 
-A page is read as a sequence of words and tags.  Words score positive, except
-inside elements that mark page furniture (menus, adverts, reader comments and
-the like), and tags score negative.  The contiguous region with the highest
-total, found in one linear scan, holds the article.  The scores come from
+A page is read as a sequence of words and tags.  Words score positive and tags
+negative.  Elements that mark page furniture (menus, adverts, reader comments
+and the like) are left out and score nothing, so an article goes on after them
+however long they are.  The contiguous region with the highest total, found in
+one linear scan, holds the article.  The scores come from
 labelled pages: how often a tag, or a word below an element of some name or
 class, belongs to main text.
 """
@@ -118,9 +119,8 @@ def main_text(page: str | None, weights: PageWeights) -> str:
     def close_block() -> None:
         nonlocal cost
         text = SPACE.sub(" ", html.unescape("".join(current))).strip() if current else ""
-        if text:
-            n_words = text.count(" ") + 1
-            blocks.append([text if not hidden else "", n_words if not hidden else -n_words, cost])
+        if text and not hidden:
+            blocks.append([text, text.count(" ") + 1, cost])
             cost = 0.0
         current.clear()
 
@@ -132,7 +132,9 @@ def main_text(page: str | None, weights: PageWeights) -> str:
         if tag is None:
             continue
         tag = tag.lower()
-        cost += weights.tag_cost.get(tag, LEAST_TAG_COST)
+        is_furniture = not found["close"] and weights.is_furniture(tag, found["attributes"], articles > 0)
+        if not hidden and not is_furniture:
+            cost += weights.tag_cost.get(tag, LEAST_TAG_COST)
         if tag == "br":
             current.append(" ")
             continue
@@ -143,12 +145,11 @@ def main_text(page: str | None, weights: PageWeights) -> str:
             if depth is not None and tag in INLINE and any(name not in INLINE for name, _ in stack[depth + 1 :]):
                 continue  # a stray inline end tag closes no block
             if depth is not None:
-                for name, is_furniture in stack[depth:]:
-                    hidden -= is_furniture
+                for name, was_furniture in stack[depth:]:
+                    hidden -= was_furniture
                     articles -= name in ("article", "main")
                 del stack[depth:]
             continue
-        is_furniture = weights.is_furniture(tag, found["attributes"], articles > 0)
         if tag not in INLINE or is_furniture:
             close_block()
         if tag in VOID or found["attributes"].endswith("/") and tag not in INLINE:
@@ -169,7 +170,7 @@ def main_text(page: str | None, weights: PageWeights) -> str:
         running += score
         if running > best:
             best, first, last = running, start, i + 1
-    return "\n".join(text for text, _, _ in blocks[first:last] if text)
+    return "\n".join(text for text, _, _ in blocks[first:last])
 
 
 def extract_main_text(pages: DataFrame, labelled: list[list[tuple[str, bool]]] | None = None) -> DataFrame:
