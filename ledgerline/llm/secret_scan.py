@@ -17,14 +17,21 @@ from pyspark.sql import functions as F
 from ledgerline.llm.storage import stored, table
 
 #: Raise this whenever a rule changes, so that old findings are not reused.
-RULE_VERSION = 1
+RULE_VERSION = 2
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     re.IGNORECASE | re.ASCII,
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
-PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----")
+KEY_MARK = re.compile(r"-----(BEGIN|END) [A-Z ]*PRIVATE KEY-----")
+#: What belongs to a key without an END line: headers, long runs of base64 and
+#: a shorter last line.  Line breaks may be escaped, and lines quoted or indented.
+KEY_LINES = re.compile(
+    r"""(?:(?:[\s>"'#*,;-]|\\[nr])*+(?:Proc-Type|DEK-Info):[^\n\\]*)*"""
+    r"""(?:(?:(?:[\s>"'#*,;-]|\\[nr])*+[A-Za-z0-9+/=]{16,}+)+"""
+    r"""(?:(?:\r?\n|(?:\\r)?\\n)[\x20\t>"'#*]*+[A-Za-z0-9+/=]++(?=["',;\x20\t]*+(?:[\r\n]|\\[nr]|\Z)))?)?"""
+)
 #: In the order that decides between spans with the same start.
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "private_key")
@@ -36,6 +43,18 @@ HEX_SHAPE = bytes(ord("x") if chr(i) in "0123456789abcdef" else ord(" ") for i i
 LEDGER = "blob string, rule_version int, spans array<struct<kind: string, start: int, end: int>>"
 
 
+def private_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Where private keys stand, each from its BEGIN line through its END line.
+
+    Without an END line before the next key, a key ends with its base64 lines.
+    """
+    marks = list(KEY_MARK.finditer(text))
+    for mark, following in zip(marks, [*marks[1:], None], strict=True):
+        if mark[1] == "BEGIN":
+            closed = following is not None and following[1] == "END"
+            yield mark.start(), following.end() if closed else KEY_LINES.match(text, mark.end()).end()
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """Secrets as (kind, start, end) in code points, by start and then kind.
 
@@ -52,7 +71,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     if b"x" * HEX_LENGTH in shape:
         found += [("hex", *m.span()) for m in HEX.finditer(text) if m.end() - m.start() >= HEX_LENGTH]
     if "PRIVATE KEY" in text:
-        found += [("private_key", *m.span()) for m in PRIVATE_KEY.finditer(text)]
+        found += [("private_key", *span) for span in private_keys(text)]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
