@@ -13,7 +13,7 @@ import numpy as np
 
 #: Words per chain; a longer text is read as several chains.
 CHAIN = 48
-#: Letters of a word that n-grams look at; affixes see both ends of any word.
+#: Letters that n-grams look at, the most a word may have; cut longer ones.
 LETTERS = 14
 BUCKETS = 1 << 15
 #: A word is in the lexicon if the training texts hold it this often.
@@ -94,6 +94,11 @@ def forward_backward(emissions: np.ndarray, transitions: np.ndarray, present: np
     return marginals, expected
 
 
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all runs that begin at ``starts``, one run after the other."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
 class LanguageCrf:
     """Weights of a fitted model: ``labels``, feature weights, transitions, lexicon."""
 
@@ -111,18 +116,22 @@ class LanguageCrf:
             scores[at : at + 5000] = self.weights[features].sum(axis=1)
         return scores
 
-    def marginals(self, emissions: np.ndarray) -> np.ndarray:
-        """Label probabilities of the words of one batch, given in text order.
+    def marginals(self, emissions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Label probabilities of the words of some texts, given in text order.
 
-        ``emissions`` is (words, labels); chains are cut every CHAIN words.
+        ``emissions`` is (words, labels) and ``lengths`` the words per text.
+        Every text starts a chain, and another one every CHAIN words, so that
+        no text bears on its neighbours.
         """
-        n_words, n_labels = emissions.shape
-        n_chains = -(-n_words // CHAIN)
-        padded = np.zeros((n_chains * CHAIN, n_labels), np.float32)
-        padded[:n_words] = emissions
-        present = (np.arange(n_chains * CHAIN) < n_words).reshape(n_chains, CHAIN)
-        shape = (n_chains, CHAIN, n_labels)
-        return forward_backward(padded.reshape(shape), self.transitions, present)[0].reshape(-1, n_labels)[:n_words]
+        n_labels = emissions.shape[1]
+        n_chains = -(-lengths // CHAIN)
+        at = spread((np.cumsum(n_chains) - n_chains) * CHAIN, lengths)
+        padded = np.zeros((n_chains.sum() * CHAIN, n_labels), np.float32)
+        padded[at] = emissions
+        present = np.zeros(len(padded), bool)
+        present[at] = True
+        chains = padded.reshape(-1, CHAIN, n_labels)
+        return forward_backward(chains, self.transitions, present.reshape(-1, CHAIN))[0].reshape(-1, n_labels)[at]
 
 
 def fit(texts: list[list[str]], languages: list[str], epochs: int = 12, seed: int = 3) -> LanguageCrf:

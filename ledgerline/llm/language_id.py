@@ -90,12 +90,13 @@ class _Labeller:
         at = np.fromiter((self.number[word] for text in texts for word in text), np.int64, sum(lengths))
         owner = np.repeat(np.arange(len(texts)), lengths)[self.is_word[at]]
         at = at[self.is_word[at]]
+        n_words = np.bincount(owner, minlength=len(texts))
         totals = np.zeros((len(texts), len(self.model.labels)))
         if len(at):
-            marginals = self.model.marginals(self.scores[at])
+            marginals = self.model.marginals(self.scores[at], n_words)
             for label in range(totals.shape[1]):
                 totals[:, label] = np.bincount(owner, marginals[:, label], len(texts))
-        return totals, np.bincount(owner, minlength=len(texts))
+        return totals, n_words
 
 
 def predict_language(docs: DataFrame, model: LanguageCrf) -> DataFrame:
