@@ -2,7 +2,9 @@
 
 The model (see ``language_crf``) is fitted on a bounded sample of labelled
 documents and then labels every word of every text, so texts that switch
-between languages are named by what most of their words are.
+between languages are named by what most of their words are.  Long runs of
+letters, as in languages written without spaces, are read in pieces that count
+as a word each.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.language_crf import LanguageCrf, fit
+from ledgerline.llm.language_crf import LETTERS, LanguageCrf, fit, spread
 from ledgerline.llm.storage import table
 
 #: The training sample: about so many documents per language, and at most so
@@ -22,7 +24,7 @@ from ledgerline.llm.storage import table
 SAMPLE_DOCS = 250
 SAMPLE_WORDS = 400
 UNKNOWN = "und"
-#: Different words remembered per worker before the memory is emptied.
+#: Different words, or pieces of them, remembered per worker before the memory is emptied.
 MEMORY_WORDS = 400_000
 BATCH_WORDS = 1 << 18
 
@@ -32,9 +34,10 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def letters_of(word: str) -> str:
-    """The word in lower case without digits, marks and punctuation."""
-    return "".join(filter(str.isalpha, word)).lower()
+def pieces_of(word: str) -> list[str]:
+    """The word in lower case without digits, marks and punctuation, cut every LETTERS letters."""
+    letters = "".join(filter(str.isalpha, word)).lower()
+    return [letters[at : at + LETTERS] for at in range(0, len(letters), LETTERS)]
 
 
 def fit_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_words: int = SAMPLE_WORDS) -> LanguageCrf:
@@ -51,13 +54,16 @@ def fit_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_w
     chance = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / float(1 << 30)
     words = F.split(F.trim("text"), r"\s+")
     middle = F.greatest(F.lit(1), F.floor((F.size(words) - sample_words) / 2)).cast("int")
+    most_letters = sample_words * LETTERS  # bounds texts without spaces
+    start = F.greatest(F.lit(1), F.floor((F.length("part") - most_letters) / 2)).cast("int")
     sample = (
         labelled.where(chance < F.element_at(share, F.col("lang")))
-        .select("lang", F.slice(words, middle, sample_words).alias("words"))
-        .orderBy("lang", "words")
+        .select("lang", F.array_join(F.slice(words, middle, sample_words), " ").alias("part"))
+        .select("lang", F.col("part").substr(start, F.lit(most_letters)).alias("part"))
+        .orderBy("lang", "part")
         .collect()
     )
-    texts = [[letters for word in row["words"] if (letters := letters_of(word))] for row in sample]
+    texts = [[piece for word in row["part"].split() for piece in pieces_of(word)] for row in sample]
     return fit(texts, [row["lang"] for row in sample])
 
 
@@ -69,27 +75,31 @@ class _Labeller:
         self._forget()
 
     def _forget(self) -> None:
-        self.number = {"": 0}
-        self.scores = np.zeros((1, len(self.model.labels)), np.float32)
-        self.is_word = np.zeros(1, bool)
+        self.number: dict[str, int] = {}
+        self.first = np.zeros(0, np.int64)
+        self.n_pieces = np.zeros(0, np.int64)
+        self.scores = np.zeros((0, len(self.model.labels)), np.float32)
 
     def _learn(self, words: set[str]) -> None:
-        new = sorted(words - self.number.keys())
-        letters = [letters_of(word) for word in new]
-        self.number.update(zip(new, range(len(self.scores), len(self.scores) + len(new)), strict=True))
-        self.scores = np.concatenate([self.scores, self.model.emissions(letters)])
-        self.is_word = np.concatenate([self.is_word, np.array([bool(x) for x in letters])])
+        new = sorted(words)
+        pieces = [pieces_of(word) for word in new]
+        n_pieces = np.array([len(found) for found in pieces], np.int64)
+        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
+        self.first = np.concatenate([self.first, len(self.scores) + np.cumsum(n_pieces) - n_pieces])
+        self.n_pieces = np.concatenate([self.n_pieces, n_pieces])
+        self.scores = np.concatenate([self.scores, self.model.emissions([piece for found in pieces for piece in found])])
 
     def sums(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """Per text: its words' summed label probabilities, and the number of words."""
-        if len(self.number) > MEMORY_WORDS:
+        """Per text: its pieces' summed label probabilities, and the number of pieces."""
+        if max(len(self.number), len(self.scores)) > MEMORY_WORDS:
             self._forget()
         if new := set().union(*texts) - self.number.keys():
             self._learn(new)
         lengths = [len(text) for text in texts]
-        at = np.fromiter((self.number[word] for text in texts for word in text), np.int64, sum(lengths))
-        owner = np.repeat(np.arange(len(texts)), lengths)[self.is_word[at]]
-        at = at[self.is_word[at]]
+        words = np.fromiter((self.number[word] for text in texts for word in text), np.int64, sum(lengths))
+        n_pieces = self.n_pieces[words]
+        at = spread(self.first[words], n_pieces)
+        owner = np.repeat(np.repeat(np.arange(len(texts)), lengths), n_pieces)
         n_words = np.bincount(owner, minlength=len(texts))
         totals = np.zeros((len(texts), len(self.model.labels)))
         if len(at):
@@ -131,7 +141,7 @@ def _predictor(model: LanguageCrf) -> Callable:
             done, waiting, n_words = [], [], 0
             for text in batch:
                 waiting.append((text or "").split())
-                n_words += len(waiting[-1])
+                n_words += max(len(waiting[-1]), len(text or "") // LETTERS)
                 if n_words >= BATCH_WORDS:
                     done.append(named(waiting))
                     waiting, n_words = [], 0
