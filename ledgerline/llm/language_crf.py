@@ -18,6 +18,9 @@ LETTERS = 14
 BUCKETS = 1 << 15
 #: A word is in the lexicon if the training texts hold it this often.
 LEXICON_COUNT = 5
+#: How far texts of a language that the model has not learned stay below a
+#: language's own in mean log frequency; used if there is no other to compare.
+FOREIGN_DISTANCE = 3.4
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -100,21 +103,29 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class LanguageCrf:
-    """Weights of a fitted model: ``labels``, feature weights, transitions, lexicon."""
+    """Weights of a fitted model: ``labels``, feature weights, transitions, lexicon.
 
-    def __init__(self, labels: list[str], weights: np.ndarray, transitions: np.ndarray, lexicon: np.ndarray):
+    ``usual`` tells texts of the learned languages from others (see ``usual_features``).
+    """
+
+    def __init__(
+        self, labels: list[str], weights: np.ndarray, transitions: np.ndarray, lexicon: np.ndarray, usual: np.ndarray
+    ):
         self.labels = labels
         self.weights = weights
         self.transitions = transitions
         self.lexicon = lexicon
+        self.usual = usual
 
-    def emissions(self, words: list[str]) -> np.ndarray:
-        """Score of each word for each label."""
+    def emissions(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Score of each word for each label, and how usual the word is in each language."""
         scores = np.empty((len(words), len(self.labels)), np.float32)
+        usual = np.empty_like(scores)
         for at in range(0, len(words), 5000):
             features = word_features(words[at : at + 5000], self.lexicon)
             scores[at : at + 5000] = self.weights[features].sum(axis=1)
-        return scores
+            usual[at : at + 5000] = mean_values(self.usual, features)
+        return scores, usual
 
     def marginals(self, emissions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Label probabilities of the words of some texts, given in text order.
@@ -134,21 +145,72 @@ class LanguageCrf:
         return forward_backward(chains, self.transitions, present.reshape(-1, CHAIN))[0].reshape(-1, n_labels)[at]
 
 
+def mean_values(table: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Each word's mean over its features, per label; ``table`` has 0 for padding."""
+    values = np.empty((len(features), table.shape[1]), np.float32)
+    for at in range(0, len(features), 5000):
+        part = features[at : at + 5000]
+        values[at : at + 5000] = table[part].sum(axis=1) / np.maximum(1, (part > 0).sum(axis=1))[:, None]
+    return values
+
+
+def usual_features(features: np.ndarray, texts: list[np.ndarray], labels: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """Log frequency of each feature in each language, less the language's limit.
+
+    A text whose words have a mean below 0 is in another language.  The limit
+    lies halfway between texts of the language and those of the most similar
+    other one, but below 99 of 100 texts of its own.  Both kinds are judged by
+    frequencies they are no part of: those of the other half of the texts.
+    """
+
+    def log_frequencies(chosen: np.ndarray) -> np.ndarray:
+        counts = np.zeros(shape)
+        for label in range(shape[1]):
+            read = [texts[i] for i in np.flatnonzero(chosen & (labels == label))]
+            words = np.bincount(np.concatenate([np.zeros(0, np.int64), *read]), minlength=len(features))
+            counts[:, label] = np.bincount(features.ravel(), np.repeat(words, features.shape[1]), shape[0])
+        counts[0] = 0
+        logs = np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * shape[0]))
+        logs[0] = 0
+        return logs
+
+    second = np.zeros(len(texts), bool)
+    for label in range(shape[1]):
+        own = np.flatnonzero(labels == label)
+        second[own[len(own) // 2 :]] = True
+    levels = np.empty((len(texts), shape[1]))
+    for half in (second, ~second):
+        values = mean_values(log_frequencies(~half), features)
+        for i in np.flatnonzero(half):
+            levels[i] = values[texts[i]].mean(axis=0)
+    middle = np.array([np.median(levels[labels == label], axis=0) for label in range(shape[1])])
+    usual = log_frequencies(np.ones(len(texts), bool))
+    for label in range(shape[1]):
+        own = middle[label, label]
+        foreign = np.delete(middle[:, label], label).max(initial=-np.inf) if shape[1] > 1 else own - FOREIGN_DISTANCE
+        usual[1:, label] -= min((own + foreign) / 2, np.quantile(levels[labels == label, label], 0.01))
+    return usual.astype(np.float32)
+
+
 def fit(texts: list[list[str]], languages: list[str], epochs: int = 12, seed: int = 3) -> LanguageCrf:
     """Fit a model on texts (lists of words) of one language each.
 
     Training chains join stretches of two texts at a random word, so that the
     model sees switches between languages as well as texts without any.
     """
-    labels = sorted(set(languages))
+    labels = sorted({language for text, language in zip(texts, languages, strict=True) if text})
     number = {label: i for i, label in enumerate(labels)}
     vocabulary: dict[str, int] = {}
-    chains = []
+    chains, read = [], []
     for text, language in zip(texts, languages, strict=True):
+        if not text:
+            continue
         at = np.array([vocabulary.setdefault(word, len(vocabulary)) for word in text], np.int64)
+        read.append((at, number[language]))
         chains += [(at[i : i + CHAIN], number[language]) for i in range(0, len(at), CHAIN)]
     if not chains:
-        return LanguageCrf([], np.zeros((BUCKETS, 0), np.float32), np.zeros((0, 0)), np.zeros(0, np.uint64))
+        nothing = np.zeros((BUCKETS, 0), np.float32)
+        return LanguageCrf([], nothing, np.zeros((0, 0)), np.zeros(0, np.uint64), nothing)
     words = list(vocabulary)
     counts = np.bincount(np.concatenate([at for at, _ in chains]), minlength=len(words))
     lexicon = np.unique(whole_word_keys([w for w, n in zip(words, counts, strict=True) if n >= LEXICON_COUNT] or [""]))
@@ -191,4 +253,5 @@ def fit(texts: list[list[str]], languages: list[str], epochs: int = 12, seed: in
             move_squares += move_gradient**2
             weights += 0.1 * gradient / np.sqrt(squares)
             transitions += 0.1 * move_gradient / np.sqrt(move_squares)
-    return LanguageCrf(labels, weights.astype(np.float32), transitions, lexicon)
+    usual = usual_features(features, [at for at, _ in read], np.array([label for _, label in read]), weights.shape)
+    return LanguageCrf(labels, weights.astype(np.float32), transitions, lexicon, usual)

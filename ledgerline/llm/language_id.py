@@ -27,6 +27,7 @@ UNKNOWN = "und"
 #: Different words, or pieces of them, remembered per worker before the memory is emptied.
 MEMORY_WORDS = 400_000
 BATCH_WORDS = 1 << 18
+PREDICTED = "lang_pred string, score double, is_known boolean"
 
 
 def held_out(doc_id: Column) -> Column:
@@ -79,6 +80,7 @@ class _Labeller:
         self.first = np.zeros(0, np.int64)
         self.n_pieces = np.zeros(0, np.int64)
         self.scores = np.zeros((0, len(self.model.labels)), np.float32)
+        self.usual = np.zeros_like(self.scores)
 
     def _learn(self, words: set[str]) -> None:
         new = sorted(words)
@@ -87,10 +89,15 @@ class _Labeller:
         self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
         self.first = np.concatenate([self.first, len(self.scores) + np.cumsum(n_pieces) - n_pieces])
         self.n_pieces = np.concatenate([self.n_pieces, n_pieces])
-        self.scores = np.concatenate([self.scores, self.model.emissions([piece for found in pieces for piece in found])])
+        scores, usual = self.model.emissions([piece for found in pieces for piece in found])
+        self.scores = np.concatenate([self.scores, scores])
+        self.usual = np.concatenate([self.usual, usual])
 
-    def sums(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """Per text: its pieces' summed label probabilities, and the number of pieces."""
+    def sums(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text: its pieces' summed label probabilities, their number, and how usual they are.
+
+        Each piece is held against the language it is labelled with.
+        """
         if max(len(self.number), len(self.scores)) > MEMORY_WORDS:
             self._forget()
         if new := set().union(*texts) - self.number.keys():
@@ -102,11 +109,13 @@ class _Labeller:
         owner = np.repeat(np.repeat(np.arange(len(texts)), lengths), n_pieces)
         n_words = np.bincount(owner, minlength=len(texts))
         totals = np.zeros((len(texts), len(self.model.labels)))
+        usual = np.zeros(len(texts))
         if len(at):
             marginals = self.model.marginals(self.scores[at], n_words)
             for label in range(totals.shape[1]):
                 totals[:, label] = np.bincount(owner, marginals[:, label], len(texts))
-        return totals, n_words
+            usual = np.bincount(owner, np.einsum("wl,wl->w", marginals, self.usual[at]), len(texts))
+        return totals, n_words, usual
 
 
 def predict_language(docs: DataFrame, model: LanguageCrf) -> DataFrame:
@@ -117,7 +126,7 @@ def predict_language(docs: DataFrame, model: LanguageCrf) -> DataFrame:
     does every text if the model has learned no language.  Only ``text`` is
     looked at.
     """
-    predicted = F.pandas_udf(_predictor(model), "lang_pred string, score double")(F.col("text"))
+    predicted = F.pandas_udf(_predictor(model), PREDICTED)(F.col("text"))
     kept = [name for name in docs.columns if name not in ("lang_pred", "score")]
     return docs.select(*kept, predicted.alias("predicted")).select(*kept, "predicted.lang_pred", "predicted.score")
 
@@ -128,15 +137,15 @@ def _predictor(model: LanguageCrf) -> Callable:
         names = np.array([*model.labels, UNKNOWN], dtype=object)
 
         def named(texts: list[list[str]]) -> pd.DataFrame:
-            totals, n_words = labeller.sums(texts)
+            totals, n_words, usual = labeller.sums(texts)
             known = n_words > 0
             best = np.where(known, totals.argmax(axis=1), len(names) - 1)
             score = np.where(known, totals.max(axis=1) / np.maximum(n_words, 1), 0.0)
-            return pd.DataFrame({"lang_pred": names[best], "score": score.clip(0, 1)})
+            return pd.DataFrame({"lang_pred": names[best], "score": score.clip(0, 1), "is_known": known & (usual >= 0)})
 
         for batch in batches:
             if not model.labels:
-                yield pd.DataFrame({"lang_pred": [UNKNOWN] * len(batch), "score": 0.0})
+                yield pd.DataFrame({"lang_pred": [UNKNOWN] * len(batch), "score": 0.0, "is_known": False})
                 continue
             done, waiting, n_words = [], [], 0
             for text in batch:
@@ -147,7 +156,7 @@ def _predictor(model: LanguageCrf) -> Callable:
                     waiting, n_words = [], 0
             if waiting:
                 done.append(named(waiting))
-            yield pd.concat(done, ignore_index=True) if done else pd.DataFrame({"lang_pred": [], "score": []})
+            yield pd.concat(done, ignore_index=True) if done else pd.DataFrame({"lang_pred": [], "score": [], "is_known": []})
 
     return predict
 
@@ -159,7 +168,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predict_language(docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"), model).drop("text")
 
 
-def documents_in_known_languages(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
-    """Rows of ``docs`` whose text is mostly in one of the languages learned from them."""
-    predicted = predict_language(docs, fit_language_model(docs))
-    return predicted.where(F.col("score") >= least_score).select(*docs.columns)
+def documents_in_known_languages(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose text is mostly in languages learned from them.
+
+    What counts is how usual a text's letter sequences are in these languages,
+    not which of them fits best: one always does.
+    """
+    predicted = F.pandas_udf(_predictor(fit_language_model(docs)), PREDICTED)(F.col("text"))
+    return docs.select(*docs.columns, predicted.alias("predicted")).where("predicted.is_known").select(*docs.columns)
