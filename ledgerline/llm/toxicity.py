@@ -30,6 +30,8 @@ EXAMPLES = 3000
 #: Most terms kept, and how strongly each must speak for a label (likelihood ratio).
 MOST_TERMS = 20_000
 LEAST_RATIO = 22.0
+#: How many times as common a term must be under one label as under the other.
+LEAST_LIFT = 4
 NEIGHBOURS = 15
 THRESHOLD = 0.3
 #: Examples returned with each score.
@@ -144,7 +146,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     )
     ratio = F.pandas_udf(lambda a, b: pd.Series(likelihood_ratio(a.to_numpy(float), b.to_numpy(float), n.get(1, 0), n.get(0, 0))), "double")
-    telling = spread.where("toxic + clean >= 5").withColumn("ratio", ratio("toxic", "clean")).where(F.col("ratio") >= LEAST_RATIO)
+    toxic_share, clean_share = F.col("toxic") / max(n.get(1, 0), 1), F.col("clean") / max(n.get(0, 0), 1)
+    is_lifted = F.greatest(toxic_share, clean_share) >= LEAST_LIFT * F.least(toxic_share, clean_share)
+    telling = spread.where(is_lifted).withColumn("ratio", ratio("toxic", "clean")).where(F.col("ratio") >= LEAST_RATIO)
     telling = stored(telling.orderBy(F.desc("ratio"), "term").limit(MOST_TERMS).select("term"), "toxicity-terms")
 
     terms = sorted(row.term for row in telling.collect())
