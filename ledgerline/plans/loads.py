@@ -187,9 +187,11 @@ def load_operations(
     resume: bool = False,
     on_write: WriteHook | None = None,
 ) -> list[tuple]:
-    """Append clean operations of [start, end) to detail; keys already stored
-    are skipped (``on_conflict='ignore'``) or fail the run before any write
-    (``'error'``).  Returns (day, clean rows) per day."""
+    """Append clean operations of [start, end) to detail.
+
+    Keys already stored are skipped (``on_conflict='ignore'``), give way to lesser
+    copies (``'least'``) or fail the run before any write (``'error'``).  Returns
+    (day, clean rows) per day."""
     done = wh.done_days("detail", "operations", run_id, start, end) if resume else set()
     rows = clean_operation_rows(_skip_days(wh.read("staging_transactions", start, end), done), start, end)
     return _append_keyed(wh, rows, "operations", schemas.OPERATIONS_SPEC, start, end, on_conflict, run_id, on_write)
@@ -233,6 +235,44 @@ def batch_stats(rows: DataFrame, key: list[str], required: list[str]) -> list:
     )
 
 
+def merge_least(wh: Warehouse, rows: DataFrame, table: str, spec: schemas.TableSpec, stored: DataFrame) -> dict:
+    """Store ``rows`` (one per key) so that every key keeps the least row seen.
+
+    New keys are appended.  A stored row gives way to a lesser one of its key, for
+    which its day is rewritten; days without such a row are never rewritten.
+    ``stored`` has the table's rows of the same days.  Returns the keys (added,
+    replaced) per day.
+    """
+    if stored.isEmpty():
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            added = {row.p_date: (row["count"], 0) for row in rows.groupBy("p_date").count().collect()}
+            if added:
+                wh.append(table, rows)
+        finally:
+            rows.unpersist()
+        return added
+    key = [*spec.key, "p_date"]
+    rest = F.struct(*[name for name in spec.compared if name not in spec.key])
+    old = stored.select(*key, rest.alias("_old"))
+    is_less = F.col("_old").isNull() | (rest < F.col("_old"))
+    changes = rows.join(old, key, "left").where(is_less).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        is_new = F.col("_old").isNull()
+        per_day = changes.groupBy("p_date").agg(F.count_if(is_new).alias("added"), F.count_if(~is_new).alias("replaced"))
+        counts = {row.p_date: (row.added, row.replaced) for row in per_day.collect()}
+        rewritten = sorted(day for day, (_, replaced) in counts.items() if replaced)
+        if len(rewritten) < len(counts):
+            wh.append(table, changes.where(~F.col("p_date").isin(rewritten)) if rewritten else changes)
+        if rewritten:
+            of_days = changes.where(F.col("p_date").isin(rewritten)).select(*stored.columns)
+            kept = stored.where(F.col("p_date").isin(rewritten)).join(of_days.select(*key), key, "left_anti")
+            wh.replace_days(table, kept.select(*stored.columns).unionByName(of_days))
+    finally:
+        changes.unpersist()
+    return counts
+
+
 def _append_keyed(wh, rows, table, spec, start, end, on_conflict, run_id, on_write) -> list[tuple]:
     """Check, then append the rows whose key is not stored yet.
 
@@ -247,17 +287,16 @@ def _append_keyed(wh, rows, table, spec, start, end, on_conflict, run_id, on_wri
         bad = [(r.p_date, r.nulls, r.repeats) for r in stats if r.nulls or r.repeats]
         if bad:
             raise ConstraintError(f"detail {table}: (day, nulls, repeated keys) {bad[:5]}")
-        stored = wh.read(table, start, end).select(*key, "p_date")
+        stored = wh.read(table, start, end)
+        counts = [(r.p_date, r.n) for r in stats]
         if on_conflict == "error":
             require_new_keys(rows.select(*key), key, stored.select(*key), f"detail {table}")
-            new = rows
-        elif on_conflict == "ignore":
-            new = rows.join(stored, key + ["p_date"], "left_anti")
-        else:
-            raise ValueError(f"on_conflict must be 'ignore' or 'error', not {on_conflict!r}")
-        counts = [(r.p_date, r.n) for r in stats]
-        if counts:
-            wh.append(table, new)
+        elif on_conflict not in ("ignore", "least"):
+            raise ValueError(f"on_conflict must be 'ignore', 'least' or 'error', not {on_conflict!r}")
+        if counts and on_conflict == "least" and not stored.isEmpty():
+            merge_least(wh, rows, table, spec, stored)
+        elif counts:
+            wh.append(table, rows.join(stored.select(*key, "p_date"), key + ["p_date"], "left_anti") if on_conflict == "ignore" else rows)
         wh.log("detail", table, counts, run_id)
         if on_write:
             on_write("detail", table)
@@ -275,11 +314,12 @@ def load_detail(
     on_write: WriteHook | None = None,
 ) -> DataFrame:
     """Load detail rates, then detail operations, for [start, end); rows per
-    table and day that the cleaning gives."""
+    table and day that the cleaning gives.  A lesser copy of a stored key that
+    came late replaces it, so the result is that of loading all rows at once."""
     rates, ops = side_by_side(
         [
-            lambda: load_rates(wh, start, end, run_id=run_id, resume=resume, on_write=on_write),
-            lambda: load_operations(wh, start, end, run_id=run_id, resume=resume, on_write=on_write),
+            lambda: load_rates(wh, start, end, "least", run_id=run_id, resume=resume, on_write=on_write),
+            lambda: load_operations(wh, start, end, "least", run_id=run_id, resume=resume, on_write=on_write),
         ]
     )
     out = [("currencies", d, n) for d, n in rates] + [("operations", d, n) for d, n in ops]
@@ -320,20 +360,28 @@ def load_mart(
 
 
 def upsert_mart_rows(
-    wh: Warehouse, new: DataFrame, run_id: str = "mart", on_write: WriteHook | None = None, start=None, end=None
+    wh: Warehouse,
+    new: DataFrame,
+    run_id: str = "mart",
+    on_write: WriteHook | None = None,
+    start=None,
+    end=None,
+    days: list[dt.date] | None = None,
 ) -> None:
     """Merge new mart rows into the stored mart, rewriting only their days.
 
     Stored rows of the days that get new rows (read with partition pruning
-    to [start, end) when given) are merged with the new rows and the result
+    to [start, end) or ``days`` when given) are merged with the new rows and the result
     is materialised once; it is checked (no missing value, no repeated key)
     before the stored days are overwritten from it.  A failed check leaves
-    the mart untouched.
+    the mart untouched.  A replacement that an earlier run left unfinished is
+    completed first, so that it cannot bring back older rows later.
     """
+    wh.finish_replacements("global_metrics")
     new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = new.select("p_date").distinct()
-        target = wh.read("global_metrics", start, end).join(touched, "p_date", "left_semi")
+        target = wh.read("global_metrics", start, end, days).join(touched, "p_date", "left_semi")
         merged = wh.materialize(upsert_rows(target, new, schemas.MART_KEY), "mart-merged")
     finally:
         new.unpersist()

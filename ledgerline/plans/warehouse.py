@@ -77,6 +77,8 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self._max_ids: dict[str, int] = {}
+        # Tables known to have no replacement that was begun and not ended.
+        self._whole: set[str] = set()
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -116,6 +118,14 @@ class Warehouse:
                 made.append(table)
         return made
 
+    def read_folder(self, folder: str, schema: T.StructType) -> DataFrame:
+        """Bookkeeping rows under the warehouse's root; none if nothing is stored yet."""
+        return self._stored(schema, os.path.join(self.root, folder))
+
+    def append_folder(self, folder: str, df: DataFrame) -> None:
+        """Add bookkeeping rows, which are few, as one file."""
+        df.coalesce(1).write.mode("append").parquet(os.path.join(self.root, folder))
+
     def exists(self, table: str) -> bool:
         try:
             self.spark.read.schema(self.schema(table)).parquet(self.path(table))
@@ -177,10 +187,14 @@ class Warehouse:
 
         The new rows are stored apart and the replacement is recorded before
         any partition changes; ``finish_replacements`` completes one that was
-        stopped.  ``days`` without rows in ``df`` become empty.
+        stopped.  ``days`` without rows in ``df`` become empty.  An earlier
+        replacement that was stopped is completed first, or it would bring back
+        older rows later.
         """
+        self.finish_replacements(table)
         folder = os.path.join(self.root, "_materialized", f"replace-{uuid.uuid4().hex[:12]}")
         df.select(*self.schema(table).fieldNames()).write.parquet(folder)
+        self._whole.discard(table)
         self.log("replace", table, [(day, 0) for day in days or [None]], folder)
         self._replace(table, folder, days or [])
 
@@ -193,9 +207,16 @@ class Warehouse:
                 none = self.spark.createDataFrame([], self.schema(table)).drop("p_date")
                 none.write.mode("overwrite").parquet(self.day_path(table, day))
         self.log("replaced", table, [(None, 0)], folder)
+        self._whole.add(table)
 
     def finish_replacements(self, table: str) -> int:
-        """Complete recorded replacements of ``table`` that were stopped; how many."""
+        """Complete recorded replacements of ``table`` that were stopped; how many.
+
+        The run log is read once per table, as this object is the table's only
+        writer; one that it leaves open itself is looked for again.
+        """
+        if table in self._whole:
+            return 0
         runs = self.read("runs").where(F.col("table_name") == table)
         begun = runs.where("layer = 'replace'").groupBy("run_id").agg(
             F.min("finished_at").alias("at"), F.collect_set("p_date").alias("days")
@@ -204,6 +225,7 @@ class Warehouse:
         stopped = begun.join(ended, "run_id", "left_anti").orderBy("at").collect()
         for row in stopped:
             self._replace(table, row.run_id, row.days)
+        self._whole.add(table)
         return len(stopped)
 
     def overwrite_days(self, table: str, df: DataFrame) -> None:

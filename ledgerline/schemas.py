@@ -143,6 +143,12 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    @property
+    def compared(self) -> list[str]:
+        """Columns that decide which of two rows is the lesser, in that order:
+        generated ones last, the partition day never."""
+        return [*self.data_columns, *self.generated]
+
     @property
     def data_columns(self) -> list[str]:
         """Columns filled from input, by position: all but generated ones."""
