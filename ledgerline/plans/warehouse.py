@@ -53,6 +53,8 @@ TABLES = {
     "staging_currencies": ("staging/currencies", schemas.STAGED_RATES),
     "staging_transactions_rej": ("staging/transactions_rej", REJECTS_STORED),
     "staging_currencies_rej": ("staging/currencies_rej", REJECTS_STORED),
+    # Lines of delivered files that are named after no table.
+    "staging_other_rej": ("staging/other_rej", REJECTS_STORED),
     # Written only by the staging stream: its file sink keeps a commit log
     # that readers follow, so batch appends must not share these folders.
     "staging_transactions_stream": ("staging/transactions_stream", schemas.STAGED_TRANSACTIONS),
