@@ -4,9 +4,10 @@ Documents with equal shingle sets are joined first and compared as one.  The
 others meet in buckets of equal signature bands.  In every bucket, all members
 are compared with the one of smallest id only (a star), which bounds the pairs
 by the bucket's size.  Where that leaves a bucket in several components, the
-links that a star cannot see are looked for between components: first with the
-partners whose signatures agree most, then with every partner whose signature
-does not rule a link out.  Only full shingle sets confirm links.
+links that a star cannot see are looked for between components, among all partners
+whose signatures do not rule a link out.  The full shingle sets are compared right
+there, and of the links found only those stay that join components, at most one
+per member.  Only full shingle sets confirm links.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
@@ -30,10 +31,9 @@ BANDS, ROWS = 32, 5
 #: Signature agreement below the threshold by four standard errors rules a
 #: link out between components.
 LEAST_AGREEMENT = 0.70
-#: Members of a bucket compared with each other at a time.
+#: Members of a bucket compared with each other at a time, and most of their shingles.
 BLOCK_ROWS = 1024
-#: Partners per document in the first search between components.
-FIRST_PARTNERS = 8
+BLOCK_SHINGLES = 1 << 20
 
 
 def _describe(n_words: int) -> Callable:
@@ -84,29 +84,51 @@ def _agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return eighths[:, :, None].view(np.uint8).sum(axis=2) / BINS
 
 
-def _apart(row, left: tuple, right: tuple, most: int | None, threshold: int) -> Iterator[np.ndarray]:
-    """Pairs of two sides' rows that lie in different components and may be linked.
+class Joined:
+    """Which components have been joined so far."""
+
+    def __init__(self):
+        self.above: dict[int, int] = {}
+
+    def top(self, component: int) -> int:
+        while (above := self.above.get(component, component)) != component:
+            self.above[component] = self.above.get(above, above)
+            component = above
+        return component
+
+    def join(self, a: int, b: int) -> None:
+        self.above[self.top(a)] = self.top(b)
+
+
+def _apart(row, left: tuple, right: tuple, threshold: int, joined: Joined) -> Iterator[tuple[int, int]]:
+    """Links between two sides' rows that join components.
 
     A pair is left to the bucket of the first band it shares; those with the
     bucket's hub have been compared.
     """
     for at in range(0, len(left[0]), 128):
-        ids, groups, sizes, signatures, bands = (column[at : at + 128] for column in left)
+        ids, groups, sizes, signatures, bands, sets = (column[at : at + 128] for column in left)
         agree = _agreement(signatures, right[3])
         small = np.minimum(sizes[:, None], right[2][None, :]) * 100
         large = np.maximum(sizes[:, None], right[2][None, :]) * threshold
         agree[(agree < LEAST_AGREEMENT) | (groups[:, None] == right[1][None, :]) | (small < large)] = 0
-        if most and agree.shape[1] > most:
-            agree[agree < np.partition(agree, -most, axis=1)[:, [-most]]] = 0
         i, j = np.nonzero(agree)
         shared = bands[i] == right[4][j]
         is_first = bands[i, shared.argmax(axis=1)] == row.bucket
-        is_new = is_first & (ids[i] != row.hub) & (right[0][j] != row.hub)
-        yield np.stack([ids[i[is_new]], right[0][j[is_new]]])
+        is_new = np.flatnonzero(is_first & (ids[i] != row.hub) & (right[0][j] != row.hub))
+        # The likeliest links come first, so that few pairs are left to compare.
+        for pair in is_new[np.argsort(-agree[i[is_new], j[is_new]], kind="stable")].tolist():
+            a, b = i[pair], j[pair]
+            if joined.top(int(groups[a])) == joined.top(int(right[1][b])):
+                continue
+            both = len(np.intersect1d(sets[a], right[5][b], assume_unique=True))
+            if both * 100 >= (len(sets[a]) + len(right[5][b]) - both) * threshold:
+                joined.join(int(groups[a]), int(right[1][b]))
+                yield int(ids[a]), int(right[0][b])
 
 
-def _across(most: int | None, threshold: int) -> Callable:
-    """Pairs of one block pair that lie in different components and may be linked.
+def _across(threshold: int) -> Callable:
+    """Links within one pair of blocks that join components.
 
     Nothing has to be found within the largest component, so its rows are only
     compared with those of the others.
@@ -114,49 +136,52 @@ def _across(most: int | None, threshold: int) -> Callable:
 
     def across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.zeros((2, 0), np.int64)]
+            found: list[tuple[int, int]] = []
             for row in batch.itertuples(index=False):
+                joined = Joined()
                 left = _unpacked(row.left)
                 right = left if row.i == row.j else _unpacked(row.right)
                 groups, counts = np.unique(np.concatenate([left[1], right[1]]), return_counts=True)
                 largest = groups[counts.argmax()]
                 others = [tuple(column[side[1] != largest] for column in side) for side in (left, right)]
-                found += _apart(row, others[0], right, most, threshold)
+                found += _apart(row, others[0], right, threshold, joined)
                 if row.i != row.j:
                     rest = tuple(column[left[1] == largest] for column in left)
-                    found += _apart(row, others[1], rest, most, threshold)
-            pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
-            yield pd.DataFrame({"a": pairs[0], "b": pairs[1]})
+                    found += _apart(row, others[1], rest, threshold, joined)
+            yield pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
     return across
 
 
 def _unpacked(rows) -> tuple[np.ndarray, ...]:
+    sets = np.empty(len(rows), object)
+    for at, row in enumerate(rows):
+        sets[at] = row["shingles"]
     return (
         np.array([row["id"] for row in rows], np.int64),
         np.array([row["group"] for row in rows], np.int64),
         np.array([row["n_shingles"] for row in rows], np.int64),
         np.frombuffer(b"".join(row["signature"] for row in rows), np.uint8).reshape(-1, BINS),
         np.array([row["bands"] for row in rows], np.int64).reshape(-1, BANDS),
+        sets,
     )
 
 
-def _pairs_across(members: DataFrame, distinct: DataFrame, groups: DataFrame, most: int | None, threshold: int) -> DataFrame:
-    """Possible links between the components of each bucket."""
+def _links_across(members: DataFrame, distinct: DataFrame, sets: DataFrame, groups: DataFrame, threshold: int) -> DataFrame:
+    """Links between the components of each bucket, as few as join them."""
     grouped = members.join(groups, members.id == groups.node, "left").select(
-        "bucket", "hub", "id", F.coalesce("component", "id").alias("group")
+        "bucket", "hub", "id", "n_shingles", F.coalesce("component", "id").alias("group")
+    )
+    split = grouped.groupBy("bucket").agg(
+        F.min("group").alias("first"), F.max("group").alias("last"),
+        F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("n_blocks"),
     )
-    of_bucket = Window.partitionBy("bucket")
-    split = grouped.select(
-        "*",
-        (F.min("group").over(of_bucket) != F.max("group").over(of_bucket)).alias("is_split"),
-        F.ceil(F.count("*").over(of_bucket) / BLOCK_ROWS).cast("int").alias("n_blocks"),
-    ).where("is_split")
-    signed = split.join(distinct.select("id", "n_shingles", "signature", "bands"), "id")
+    grouped = grouped.join(split.where("first <> last").select("bucket", "n_blocks"), "bucket")
+    signed = grouped.join(distinct.select("id", "signature", "bands"), "id").join(sets, "id")
     block = F.pmod(F.xxhash64("id"), "n_blocks").cast("int").alias("block")
     blocks = stored(
         signed.groupBy("bucket", "hub", "n_blocks", block).agg(
-            F.collect_list(F.struct("id", "group", "n_shingles", "signature", "bands")).alias("rows")
+            F.collect_list(F.struct("id", "group", "n_shingles", "signature", "bands", "shingles")).alias("rows")
         ),
         "bucket-blocks",
     )
@@ -173,7 +198,7 @@ def _pairs_across(members: DataFrame, distinct: DataFrame, groups: DataFrame, mo
         F.explode(F.sequence(F.lit(0), F.col("block"))).alias("i"),
     )
     pairs = whole.unionByName(left.join(right, ["bucket", "i", "j"]).select("bucket", "hub", "i", "j", "left", "right"))
-    return pairs.mapInPandas(_across(most, threshold), "a long, b long").distinct()
+    return pairs.mapInPandas(_across(threshold), "a long, b long")
 
 
 def _nearest_hubs(links: DataFrame) -> DataFrame:
@@ -214,13 +239,9 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshol
         "different-documents",
     )
 
-    of_bucket = Window.partitionBy("bucket")
-    members = distinct.select("id", F.explode("bands").alias("bucket"))
-    members = stored(
-        members.select("*", F.min("id").over(of_bucket).alias("hub"), F.count("*").over(of_bucket).alias("size"))
-        .where("size > 1"),
-        "buckets",
-    )
+    members = distinct.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("size")).where("size > 1")
+    members = stored(members.join(buckets, "bucket"), "buckets")
     candidates = members.select("id").distinct()
     sets = stored(
         texts.join(candidates, texts.doc_id == candidates.id, "left_semi")
@@ -231,14 +252,8 @@ def link_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshol
     stars = members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     links = stored(_confirmed(stars, sets, threshold), "confirmed")
     groups = _nearest_hubs(links)
-    for most in (FIRST_PARTNERS, None):
-        pairs = _pairs_across(members.where("size > 2"), distinct, groups, most, threshold)
-        more = stored(_confirmed(pairs, sets, threshold), "confirmed")
-        if most:
-            groups = components(links.unionByName(more))
-        elif not more.isEmpty():
-            known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            groups = components(known.unionByName(more))
+    more = stored(_links_across(members.where("size > 2"), distinct, sets, groups, threshold), "links-across")
+    groups = components(links.unionByName(more))
 
     named = stored(
         distinct.join(groups, distinct.id == groups.node, "left").select(
