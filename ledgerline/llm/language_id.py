@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.language_crf import LETTERS, LanguageCrf, fit, spread
-from ledgerline.llm.storage import table
+from ledgerline.llm.storage import free_name, table
 
 #: The training sample: about so many documents per language, and at most so
 #: many words from the middle of each.
@@ -172,7 +172,9 @@ def documents_in_known_languages(docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose text is mostly in languages learned from them.
 
     What counts is how usual a text's letter sequences are in these languages,
-    not which of them fits best: one always does.
+    not which of them fits best: one always does.  Null texts and ones without
+    letters go; repeated rows stay or go together; an empty table stays empty.
     """
     predicted = F.pandas_udf(_predictor(fit_language_model(docs)), PREDICTED)(F.col("text"))
-    return docs.select(*docs.columns, predicted.alias("predicted")).where("predicted.is_known").select(*docs.columns)
+    name = free_name(docs, "predicted")
+    return docs.withColumn(name, predicted).where(F.col(f"{name}.is_known")).select(*docs.columns)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.storage import stored, table
+from ledgerline.llm.storage import free_name, stored, table
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Source weights, dealt out in turn to the sources in code-point order.
@@ -133,17 +133,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: ``docs`` with each row as often as the mix reads it.
 
     A part reading of half a document or more counts as one, so documents stay
-    whole.  Columns are those of ``docs``, whose ``doc_id`` must be unique;
-    documents without words are in no mix.
+    whole.  Columns are those of ``docs``; rows that share a ``doc_id`` share what
+    the mix takes of them; documents without words are in no mix.
     """
-    size = F.greatest(F.col("size"), F.lit(1))
-    copies = mix_sources(docs, **options).select(
-        F.col("doc_id").alias("mixed_id"), F.round(F.col("taken") / size).cast("int").alias("copies")
-    )
-    kept = docs.join(copies.where("copies > 0"), docs.doc_id.eqNullSafe(F.col("mixed_id")))
-    return kept.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        *[docs[name] for name in docs.columns]
-    )
+    mixed_id, copies, copy = (free_name(docs, name) for name in ("mixed_id", "copies", "copy"))
+    readings = F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))
+    taken = mix_sources(docs, **options).groupBy(F.col("doc_id").alias(mixed_id)).agg(F.round(readings).cast("int").alias(copies))
+    kept = docs.join(taken.where(F.col(copies) > 0), docs.doc_id.eqNullSafe(F.col(mixed_id)))
+    return kept.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,10 +14,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.storage import stored, table
+from ledgerline.llm.storage import free_name, stored, table
 
 #: Raise this whenever a rule changes, so that old findings are not reused.
-RULE_VERSION = 2
+RULE_VERSION = 3
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     re.IGNORECASE | re.ASCII,
@@ -32,6 +32,8 @@ KEY_LINES = re.compile(
     r"""(?:(?:(?:[\s>"'#*,;-]|\\[nr])*+[A-Za-z0-9+/=]{16,}+)+"""
     r"""(?:(?:\r?\n|(?:\\r)?\\n)[\x20\t>"'#*]*+[A-Za-z0-9+/=]++(?=["',;\x20\t]*+(?:[\r\n]|\\[nr]|\Z)))?)?"""
 )
+#: What may stand between these lines and the END line: at most short lines of base64.
+KEY_REST = re.compile(r"""(?:[\s>"'#*,;-]|\\[nr])*+(?:[A-Za-z0-9+/=]{1,76}+(?:[\x20\t>"'#*,;-]*(?:\r?\n|\\[nr])|\Z|(?=["',;-]))(?:[\s>"'#*,;-]|\\[nr])*+)*""")
 #: In the order that decides between spans with the same start.
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "private_key")
@@ -46,13 +48,15 @@ LEDGER = "blob string, rule_version int, spans array<struct<kind: string, start:
 def private_keys(text: str) -> Iterator[tuple[int, int]]:
     """Where private keys stand, each from its BEGIN line through its END line.
 
-    Without an END line before the next key, a key ends with its base64 lines.
+    A key ends with its base64 lines if no END line follows them closely; text that
+    merely lies between two such lines is no part of a key.
     """
     marks = list(KEY_MARK.finditer(text))
     for mark, following in zip(marks, [*marks[1:], None], strict=True):
         if mark[1] == "BEGIN":
-            closed = following is not None and following[1] == "END"
-            yield mark.start(), following.end() if closed else KEY_LINES.match(text, mark.end()).end()
+            end = KEY_LINES.match(text, mark.end()).end()
+            is_closed = following is not None and following[1] == "END" and KEY_REST.fullmatch(text, end, following.start())
+            yield mark.start(), following.end() if is_closed else end
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -108,6 +112,13 @@ def addressed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text.alias("text"), F.sha2(text.cast("binary"), 256).alias("blob"))
 
 
+def blobs_with_secrets(versions: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+    """``blob`` and ``spans`` of the contents of ``versions`` that hold secrets."""
+    new = stored(update_ledger(versions, ledger), "secret-ledger")
+    known = new if ledger is None else new.unionByName(ledger.where(F.col("rule_version") == RULE_VERSION))
+    return known.where(F.size("spans") > 0).select("blob", "spans")
+
+
 def secret_spans(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """Secrets per row of ``docs``: ``doc_id`` and ``spans`` (kind, start, end).
 
@@ -115,9 +126,7 @@ def secret_spans(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     empty table gives no rows; other columns are ignored.
     """
     versions = addressed(docs)
-    new = stored(update_ledger(versions, ledger), "secret-ledger")
-    known = new if ledger is None else new.unionByName(ledger.where(F.col("rule_version") == RULE_VERSION))
-    with_secrets = known.where(F.size("spans") > 0).select("blob", "spans")
+    with_secrets = blobs_with_secrets(versions, ledger)
     no_spans = F.array().cast(with_secrets.schema["spans"].dataType)
     return versions.join(with_secrets, "blob", "left").select("doc_id", F.coalesce("spans", no_spans).alias("spans"))
 
@@ -144,17 +153,21 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret replaced by its kind in angle brackets.
 
-    Texts keep everything else; columns are those of ``docs``, whose
-    ``doc_id`` must be unique.  ``n_chars`` is brought up to date if present.
+    Texts keep everything else, and null and empty ones stay as they are; columns
+    and rows are those of ``docs``, repeated ones included.  ``n_chars`` is brought
+    up to date if present.
     """
-    spans = secret_spans(docs).where(F.size("spans") > 0).withColumnsRenamed({"doc_id": "found_id", "spans": "found"})
-    masked = F.pandas_udf(mask_secrets, "string")(F.col("text"), F.col("found"))
-    text = F.when(F.col("found").isNotNull(), masked).otherwise(F.col("text"))
-    joined = docs.join(spans, docs.doc_id.eqNullSafe(F.col("found_id")), "left")
-    columns = {name: docs[name] for name in docs.columns} | {"text": text}
+    blob, found = free_name(docs, "blob"), free_name(docs, "found")
+    secrets = blobs_with_secrets(addressed(docs)).withColumnsRenamed({"blob": blob, "spans": found})
+    content = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    joined = docs.withColumn(blob, content).join(secrets, blob, "left")
+    masked = F.pandas_udf(mask_secrets, "string")(F.col("text"), F.col(found))
+    has_secret = F.col(found).isNotNull()
+    columns = {name: F.col(name) for name in docs.columns}
+    columns["text"] = F.when(has_secret, masked).otherwise(F.col("text"))
     if "n_chars" in columns:
-        columns["n_chars"] = F.when(F.col("found").isNotNull(), F.length(text)).otherwise(docs.n_chars)
-        columns["n_chars"] = columns["n_chars"].cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(has_secret, F.length(masked)).otherwise(F.col("n_chars"))
+        columns["n_chars"] = n_chars.cast(docs.schema["n_chars"].dataType)
     return joined.select(*[column.alias(name) for name, column in columns.items()])
 
 
