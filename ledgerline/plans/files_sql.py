@@ -35,9 +35,12 @@ lines AS (
     FROM (SELECT *, regexp_extract_all(';' || text, ';({_FIELD})', 1) AS raw FROM lines)
 )"""
 
-# Transaction lines with the reason they are rejected (null when accepted).
-TX_LINES = f"""
-tx AS (
+
+def _transactions(name: str, source: str) -> str:
+    """Two steps: ``name``, the transaction lines of ``source`` with the reason they are
+    rejected (null when accepted), and ``name``_rows, the accepted ones as typed rows."""
+    return f"""
+{name} AS (
     SELECT file_path, exported_at, line_no, line, load_date,
            CASE WHEN coalesce(n, -1) <> 9 THEN 'field_count'
                 WHEN v[1] IS NULL OR NOT regexp_full_match(v[1], '{_UUID}') THEN 'operation_id'
@@ -50,16 +53,19 @@ tx AS (
                 WHEN NOT {_int('v[8]', 'BIGINT')} THEN 'amount'
                 WHEN NOT {_ts_ok('v[9]')} THEN 'transaction_dt'
            END AS reason, v
-    FROM fields WHERE tbl = 'transactions'
-), tx_rows AS (
+    FROM {source} WHERE tbl = 'transactions'
+), {name}_rows AS (
     SELECT file_path, exported_at, line_no,
            lower(v[1]) AS operation_id, CAST(v[2] AS BIGINT) AS account_number_from,
            CAST(v[3] AS BIGINT) AS account_number_to, CAST(v[4] AS SMALLINT) AS currency_code,
            v[5] AS country, v[6] AS status, v[7] AS transaction_type, CAST(v[8] AS BIGINT) AS amount,
            CAST(substr(v[9], 1, 19) || CASE WHEN length(v[9]) > 20 THEN '.' || substr(v[9], 21, 3) ELSE '' END AS TIMESTAMP) AS transaction_dt
-    FROM tx WHERE reason IS NULL
+    FROM {name} WHERE reason IS NULL
 )"""
 
+
+TX_LINES = _transactions("tx", "fields")
+
 # Rate lines with the reason they are rejected (null when accepted).
 FX_LINES = f"""
 fx AS (
@@ -85,6 +91,17 @@ PARSED = f"WITH {FIELDS}, {TX_LINES}, {FX_LINES}"
 BULK_LOAD = f"""{PARSED}
 SELECT *, CAST(transaction_dt AS DATE) AS p_date FROM tx_rows"""
 
+# Transaction lines that fit only once whole numbers lose their decimal zeros and day-first times are turned.
+RECOVERED_LINES = f"""WITH {FIELDS}, {TX_LINES}, repaired AS (
+    SELECT * REPLACE (list_transform(v, lambda f, i: CASE
+        WHEN i IN (2, 3, 4, 8) THEN regexp_replace(f, '^(-?[0-9]+)\\.0+$', '\\1')
+        WHEN i = 9 THEN regexp_replace(f, '^([0-9]{{2}})/([0-9]{{2}})/([0-9]{{4}}) ([0-9]{{2}}:[0-9]{{2}})$', '\\3-\\2-\\1 \\4:00')
+        ELSE f END) AS v)
+    FROM fields
+), {_transactions('again', 'repaired')}
+SELECT again_rows.*, CAST(again_rows.transaction_dt AS DATE) AS p_date
+FROM again_rows JOIN tx USING (file_path, exported_at, line_no) WHERE tx.reason IS NOT NULL"""
+
 # Every rejected line with its reason.
 LOAD_REJECTS = f"""{PARSED}
 SELECT file_path AS source_file, exported_at, line_no, line AS raw_line, reason, load_date FROM tx WHERE reason IS NOT NULL

@@ -61,6 +61,7 @@ TABLES = {
     "staging_transactions_rej_stream": ("staging/transactions_rej_stream", REJECTS_STORED),
     "operations": ("detail/operations", schemas.DETAIL_OPERATIONS),
     "currencies": ("detail/currencies", schemas.DETAIL_RATES),
+    "amount_summaries": ("detail/amount_summaries", schemas.AMOUNT_SUMMARIES),
     # The mart as it was before any load of this warehouse.
     "global_metrics_start": ("mart/global_metrics_start", T.StructType(schemas.MART.fields + [T.StructField("p_date", T.DateType())])),
     "global_metrics": ("mart/global_metrics", T.StructType(schemas.MART.fields + [T.StructField("p_date", T.DateType())])),
@@ -184,25 +185,27 @@ class Warehouse:
     def day_path(self, table: str, day: dt.date) -> str:
         return os.path.join(self.path(table), f"p_date={day.isoformat()}")
 
-    def replace_days(self, table: str, df: DataFrame, days: list[dt.date] | None = None) -> None:
+    def replace_days(self, table: str, df: DataFrame, days: list[dt.date] | None = None, file_column: str | None = None) -> None:
         """Replace day partitions so that a stop in between loses nothing.
 
         The new rows are stored apart and the replacement is recorded before
         any partition changes; ``finish_replacements`` completes one that was
         stopped.  ``days`` without rows in ``df`` become empty.  An earlier
         replacement that was stopped is completed first, or it would bring back
-        older rows later.
+        older rows later.  ``file_column``, an int from 0, numbers the file that
+        each row goes to; without it, files are sized by adaptive execution.
         """
         self.finish_replacements(table)
         folder = os.path.join(self.root, "_materialized", f"replace-{uuid.uuid4().hex[:12]}")
-        df.select(*self.schema(table).fieldNames()).write.parquet(folder)
+        df.select(*self.schema(table).fieldNames(), *([file_column] if file_column else [])).write.parquet(folder)
         self._whole.discard(table)
         self.log("replace", table, [(day, 0) for day in days or [None]], folder)
-        self._replace(table, folder, days or [])
+        self._replace(table, folder, days or [], file_column)
 
-    def _replace(self, table: str, folder: str, days: list[dt.date]) -> None:
-        rows = self.spark.read.schema(self.schema(table)).parquet(folder)
-        self.overwrite_days(table, rows)
+    def _replace(self, table: str, folder: str, days: list[dt.date], file_column: str | None = None) -> None:
+        schema = self.schema(table).fields + ([T.StructField(file_column, T.IntegerType())] if file_column else [])
+        rows = self.spark.read.schema(T.StructType(schema)).parquet(folder)
+        self.overwrite_days(table, rows, file_column)
         if days:
             kept = {r.p_date for r in rows.select("p_date").distinct().collect()}
             for day in sorted(set(days) - kept):
@@ -230,12 +233,16 @@ class Warehouse:
         self._whole.add(table)
         return len(stopped)
 
-    def overwrite_days(self, table: str, df: DataFrame) -> None:
+    def overwrite_days(self, table: str, df: DataFrame, file_column: str | None = None) -> None:
         """Replace exactly the day partitions present in ``df``."""
         cols = self.schema(table).fieldNames()
+        if file_column:
+            n_files = (df.agg(F.max(file_column)).first()[0] or 0) + 1
+            spread = df.repartitionById(n_files, F.col(file_column))
+        else:
+            spread = df.hint("rebalance", "p_date")
         (
-            df.select(*cols)
-            .hint("rebalance", "p_date")
+            spread.select(*cols)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("p_date")
@@ -294,6 +301,11 @@ class Warehouse:
         """Record that a run ended; the next one of this name starts afresh."""
         self.log("end", name, [(None, 0)], run_id)
 
+    def has_logged(self, layer: str, table: str, run_id: str) -> bool:
+        """Whether the run recorded a write of ``table`` in ``layer``."""
+        of_run = (F.col("layer") == layer) & (F.col("table_name") == table) & (F.col("run_id") == run_id)
+        return not self.read("runs").where(of_run).isEmpty()
+
     def done_days(self, layer: str, table: str, run_id: str, start=None, end=None) -> set:
         """Days whose write of ``table`` in ``layer`` the run completed."""
         runs = self.read("runs").select(*RUNS.fieldNames())

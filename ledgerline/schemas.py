@@ -121,6 +121,16 @@ REJECTS = T.StructType(
     ]
 )
 
+# Per day and transaction type: its operations and a quantile sketch of their amounts.
+AMOUNT_SUMMARIES = T.StructType(
+    [
+        T.StructField("transaction_type", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("amounts", T.BinaryType()),
+        T.StructField("p_date", T.DateType()),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class TableSpec:
