@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack all documents into training sequences."""
-    return packing.pack_documents(docs)
+    """Pack all documents into training sequences, with their token ids."""
+    return packing.pack_documents(docs, with_tokens=True)
 
 
 STAGES = [

@@ -4,7 +4,9 @@ A page is read as a sequence of words and tags.  Words score positive and tags
 negative.  Elements that mark page furniture (menus, adverts, reader comments
 and the like) are left out and score nothing, so an article goes on after them
 however long they are.  The contiguous region with the highest total, found in
-one linear scan, holds the article.  The scores come from
+one linear scan, holds the article.  If the region lies within an element that
+is known to hold articles, all of that element's visible text is taken, so short
+titles and closing lists stay however many tags they have.  The scores come from
 labelled pages: how often a tag, or a word below an element of some name or
 class, belongs to main text.
 """
@@ -34,7 +36,12 @@ PIECE = re.compile(
     r"|(?P<text>[^<]+|<)",
     re.IGNORECASE | re.DOTALL,
 )
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+MARKS = re.compile(r"""\b(?P<kind>class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+#: Where a class name is made of several words.
+SEAM = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
+#: Class names with these words tell what lies inside an element or is missing from it.
+NOT_ITSELF = frozenset("has is no not with without".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong"
     " sub sup time tt u var wbr img br input".split()
@@ -47,12 +54,20 @@ SPACE = re.compile(r"[\s\x1c-\x1f]+")
 LEAST_TAG_COST = 0.01
 
 
-def _names(tag: str, attributes: str) -> set[str]:
-    """What an element can be known by: its tag and its class, id and role words."""
-    names = {tag}
+def _marks(tag: str, attributes: str) -> dict[str, list[str]]:
+    """An element's class, id and role words, each with the parts it is made of.
+
+    An id is a name of its own, so it has no parts; a heading's id repeats its text.
+    """
+    marks = {}
     for found in MARKS.finditer(attributes):
-        names.update("." + word for word in (found[1] or found[2] or found[3] or "").lower().split())
-    return names
+        kind = found["kind"].lower()
+        if kind == "id" and tag in HEADINGS:
+            continue
+        for word in (found[2] or found[3] or found[4] or "").split():
+            parts = [part.lower() for part in SEAM.split(word)] if kind == "class" else []
+            marks["." + word.lower()] = [] if NOT_ITSELF & set(parts) else ["." + part for part in parts]
+    return marks
 
 
 class PageWeights:
@@ -73,7 +88,8 @@ class PageWeights:
                     if found["tag"]:
                         tags[is_main][found["tag"].lower()] += 1
                         if not found["close"]:
-                            open_names.update(_names(found["tag"].lower(), found["attributes"]))
+                            tag = found["tag"].lower()
+                            open_names.update({tag, *_marks(tag, found["attributes"])})
                     elif found["text"]:
                         for name in open_names:
                             words[is_main][name] += len(found["text"].split())
@@ -99,9 +115,23 @@ class PageWeights:
         own = {"nav", "header", "footer", "aside", "form", "button", "select", "input", "label", "option", "dialog"}
         if tag in own and self.element.get(tag, -1) < 0:
             return True
-        marks = [self.element[name] for name in _names(tag, attributes) - {tag} if name in self.element]
+        marks = self._scores(tag, attributes)
         return bool(marks) and min(marks) < 0 and sum(marks) < 0
 
+    def _scores(self, tag: str, attributes: str) -> list[float]:
+        """Scores of an element's known marks; one not known itself has that of its
+        worst known part, as the comments below an article are no article."""
+        scores = []
+        for name, parts in _marks(tag, attributes).items():
+            known = [name] if name in self.element else [part for part in parts if part in self.element]
+            if known:
+                scores.append(min(self.element[part] for part in known))
+        return scores
+
+    def holds_article(self, tag: str, attributes: str) -> bool:
+        """Whether an element that is no furniture is known to hold main text as a whole."""
+        return tag in ("article", "main") or tag in ("div", "section") and sum(self._scores(tag, attributes)) > 0
+
 
 def main_text(page: str | None, weights: PageWeights) -> str:
     """The main text of one page; '' for a null or empty page.
@@ -115,12 +145,14 @@ def main_text(page: str | None, weights: PageWeights) -> str:
     hidden = 0  # open furniture elements
     articles = 0
     cost = 0.0
+    holders: list[list] = []  # elements known to hold articles: [enclosing one, first block, end]
+    holder = -1  # the innermost open one
 
     def close_block() -> None:
         nonlocal cost
         text = SPACE.sub(" ", html.unescape("".join(current))).strip() if current else ""
         if text and not hidden:
-            blocks.append([text, text.count(" ") + 1, cost])
+            blocks.append([text, text.count(" ") + 1, cost, holder])
             cost = 0.0
         current.clear()
 
@@ -142,12 +174,15 @@ def main_text(page: str | None, weights: PageWeights) -> str:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if tag not in INLINE or depth is not None and stack[depth][1]:
                 close_block()
-            if depth is not None and tag in INLINE and any(name not in INLINE for name, _ in stack[depth + 1 :]):
+            if depth is not None and tag in INLINE and any(name not in INLINE for name, *_ in stack[depth + 1 :]):
                 continue  # a stray inline end tag closes no block
             if depth is not None:
-                for name, was_furniture in stack[depth:]:
+                for name, was_furniture, is_holder in stack[depth:]:
                     hidden -= was_furniture
                     articles -= name in ("article", "main")
+                    if is_holder:
+                        holders[holder][2] = len(blocks)
+                        holder = holders[holder][0]
                 del stack[depth:]
             continue
         if tag not in INLINE or is_furniture:
@@ -156,21 +191,31 @@ def main_text(page: str | None, weights: PageWeights) -> str:
             continue
         if tag in SELF_CLOSING and stack and stack[-1][0] == tag:
             hidden -= stack.pop()[1]
-        stack.append((tag, is_furniture))
+        is_holder = not is_furniture and weights.holds_article(tag, found["attributes"])
+        if is_holder:
+            holders.append([holder, len(blocks), None])
+            holder = len(holders) - 1
+        stack.append((tag, is_furniture, is_holder))
         hidden += is_furniture
         articles += tag in ("article", "main")
     close_block()
 
     best = running = 0.0
     start = first = last = 0
-    for i, (_, score, before) in enumerate(blocks):
+    for i, (_, score, before, _) in enumerate(blocks):
         running -= before
         if running <= 0:
             running, start = 0.0, i
         running += score
         if running > best:
             best, first, last = running, start, i + 1
-    return "\n".join(text for text, _, _ in blocks[first:last])
+    around = blocks[first][3] if blocks else -1
+    while around >= 0:
+        around, begin, end = holders[around]
+        if end is None or end >= last:
+            first, last = begin, len(blocks) if end is None else end
+            break
+    return "\n".join(block[0] for block in blocks[first:last])
 
 
 def extract_main_text(pages: DataFrame, labelled: list[list[tuple[str, bool]]] | None = None) -> DataFrame:

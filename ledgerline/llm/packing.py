@@ -38,6 +38,8 @@ COLUMNS = (
     "doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long,"
     " sequence_id long, offset long, sequence_cost double"
 )
+TOKEN_COLUMN = ", tokens array<int>"
+
 
 
 def assign(lengths: np.ndarray, n_sequences: int, capacity: int) -> list[tuple[int, int, int, int]]:
@@ -73,8 +75,9 @@ def assign(lengths: np.ndarray, n_sequences: int, capacity: int) -> list[tuple[i
 class _Packer:
     """Packs one task's documents; a piece is (doc_id, start, ids, document's tokens)."""
 
-    def __init__(self, capacity: int, first_sequence: int):
+    def __init__(self, capacity: int, first_sequence: int, with_tokens: bool):
         self.capacity = capacity
+        self.with_tokens = with_tokens
         self.next_sequence = first_sequence
         self.rows: list[tuple] = []
         self.waiting: list[tuple] = []
@@ -108,7 +111,8 @@ class _Packer:
         offset = 0
         for doc_id, start, ids, n_tokens in pieces:
             crc = zlib.crc32(ids.astype("<u4").tobytes())
-            self.rows.append((doc_id, start, len(ids), crc, n_tokens, self.next_sequence, offset, cost))
+            tokens = (ids.astype(np.int32),) if self.with_tokens else ()
+            self.rows.append((doc_id, start, len(ids), crc, n_tokens, self.next_sequence, offset, cost, *tokens))
             offset += len(ids)
         self.next_sequence += 1
 
@@ -118,13 +122,15 @@ def pack_documents(
     tokenizer: str | None = None,
     sequence_tokens: int = SEQUENCE_TOKENS,
     end_id: int = END_ID,
+    with_tokens: bool = False,
 ) -> DataFrame:
     """Pack every document into sequences of at most ``sequence_tokens`` tokens.
 
     A document's tokens are its text's ids and ``end_id``.  Returns a row per
     piece: ``doc_id``, ``start`` (its first token in the document), ``length``,
     ``ids_crc32`` (of its ids as little-endian 32-bit integers), ``doc_tokens``,
-    ``sequence_id``, ``offset`` (in the sequence) and ``sequence_cost``.
+    ``sequence_id``, ``offset`` (in the sequence) and ``sequence_cost``;
+    ``with_tokens`` adds ``tokens``, the piece's ids, to train on.
 
     A null or empty text is a document of one token.  Repeated rows are packed
     each; a null ``doc_id`` is kept; an empty table gives no rows; other columns
@@ -132,16 +138,17 @@ def pack_documents(
     """
     path = tokenizer or tokenizer_file()
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    columns = COLUMNS.format(id_type=id_type)
-    return docs.select("doc_id", "text").mapInPandas(_pack_partition(path, sequence_tokens, end_id), columns)
+    columns = COLUMNS.format(id_type=id_type) + (TOKEN_COLUMN if with_tokens else "")
+    pack = _pack_partition(path, sequence_tokens, end_id, with_tokens)
+    return docs.select("doc_id", "text").mapInPandas(pack, columns)
 
 
-def _pack_partition(path: str, capacity: int, end_id: int) -> Callable:
-    names = [column.split()[0] for column in COLUMNS.split(", ")]
+def _pack_partition(path: str, capacity: int, end_id: int, with_tokens: bool) -> Callable:
+    names = [column.split()[0] for column in (COLUMNS + TOKEN_COLUMN).split(", ")][: None if with_tokens else -1]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(path).encode
-        packer = _Packer(capacity, TaskContext.get().partitionId() << 36)
+        packer = _Packer(capacity, TaskContext.get().partitionId() << 36, with_tokens)
 
         def taken() -> pd.DataFrame:
             rows, packer.rows = packer.rows, []
