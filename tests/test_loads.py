@@ -116,3 +116,22 @@ def test_refusals_name_the_problem(spark):
     with pytest.raises(DuplicateKeyError):
         require_unique(df, ["k"])
     require_unique(df.where("k = 2"), ["k"])
+
+
+def test_appended_rows_are_not_moved_to_look_for_stored_keys(spark, sf_small, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    loads.stage_range(wh, sf_small, tables=("transactions",))
+    plans, append = [], wh.append
+
+    def noted(table, df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        append(table, df)
+
+    monkeypatch.setattr(wh, "append", noted)
+    loads.load_operations(wh, end=NEXT)
+    loads.load_operations(wh)
+    first, second = plans
+    assert "Join" not in first
+    joined_by = next(line for line in second.splitlines() if "Join LeftAnti" in line)
+    assert "p_date" not in joined_by and "operation_id" in joined_by
+    assert wh.read("operations").count() == wh.read("operations").select("operation_id", "transaction_dt").distinct().count()
