@@ -58,3 +58,8 @@ def test_tiered_archive_keeps_rows_and_days(spark, sf_small, scratch):
     assert sum(t.rows for t in tiers) == operations_from_source(spark, sf_small).count()
     archive = spark.read.parquet(scratch)
     assert archive.where(F.col("p_date") < F.col("tier_start")).count() == 0
+
+
+def test_buckets_multiply_before_one_outgrows_a_task(spark):
+    assert layout.bucket_count(spark.range(1000)) == 1
+    assert layout.bucket_count(spark.range(9_000_000)) >= 4
