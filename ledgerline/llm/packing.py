@@ -33,6 +33,10 @@ LINEAR_COST = 4096.0
 QUADRATIC_COST = 1.0
 #: Tokens packed together; bounds a task's memory and evens costs well.
 BLOCK_TOKENS = 1 << 20
+#: Most rows returned at once, and most tokens in them: as Arrow data is made from
+#: Python numbers, a token takes about 40 bytes there.
+BATCH_ROWS = 10_000
+BATCH_TOKENS = 1 << 19
 
 COLUMNS = (
     "doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long,"
@@ -145,25 +149,27 @@ def pack_documents(
 
 def _pack_partition(path: str, capacity: int, end_id: int, with_tokens: bool) -> Callable:
     names = [column.split()[0] for column in (COLUMNS + TOKEN_COLUMN).split(", ")][: None if with_tokens else -1]
+    batch_rows = max(1, min(BATCH_ROWS, BATCH_TOKENS // capacity)) if with_tokens else BATCH_ROWS
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(path).encode
         packer = _Packer(capacity, TaskContext.get().partitionId() << 36, with_tokens)
 
-        def taken() -> pd.DataFrame:
+        def taken() -> Iterator[pd.DataFrame]:
             rows, packer.rows = packer.rows, []
-            return pd.DataFrame(dict(zip(names, map(list, zip(*rows, strict=True)), strict=True)))
+            for at in range(0, len(rows), batch_rows):
+                columns = map(list, zip(*rows[at : at + batch_rows], strict=True))
+                yield pd.DataFrame(dict(zip(names, columns, strict=True)))
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"], strict=True):
                 packer.add(None if pd.isna(doc_id) else doc_id, encode(text, end_id))
                 if packer.waiting_tokens >= BLOCK_TOKENS:
                     packer.pack(last=False)
-                if len(packer.rows) >= 10_000:
-                    yield taken()
+                if len(packer.rows) >= batch_rows:
+                    yield from taken()
         packer.pack(last=True)
-        if packer.rows:
-            yield taken()
+        yield from taken()
 
     return pack
 
