@@ -31,13 +31,16 @@ from ledgerline.sources.extract import extract_source
 
 DayExtracts = dict[str, dict[dt.date, DataFrame]]
 
+# Most rows of an extract's file. A file is read by one task, so a large day needs several.
+FILE_ROWS = 100_000
+
 
 def split_by_day(wh: Warehouse, source_dir: str, start: dt.date, end: dt.date) -> DayExtracts:
     """The extracts of [start, end), stored by day: one read of each source."""
     extracts: DayExtracts = {}
     for table, (source, _, _) in STAGED_TABLES.items():
         rows = wh.materialize(
-            extract_source(wh.spark, source_dir, source, start, end), f"extract-{table}", partition_by="p_date"
+            extract_source(wh.spark, source_dir, source, start, end), f"extract-{table}", "p_date", FILE_ROWS
         )
         days = [row.p_date for row in rows.select("p_date").distinct().collect()]
         extracts[table] = {day: rows.where(F.col("p_date") == F.lit(day)) for day in days}

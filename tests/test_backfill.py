@@ -3,9 +3,14 @@ stopped backfill resumes to the same result."""
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerline.plans import backfill
+from ledgerline import schemas
+from ledgerline.plans import backfill, daily
 from ledgerline.plans.warehouse import Warehouse
 
 START, END = "2022-10-01", "2022-10-04"
@@ -39,6 +44,20 @@ def test_one_set_equals_day_by_day(spark, sf_small):
         assert max(by_day[a]) < min(by_day[b])
 
 
+def test_a_large_day_is_split_into_several_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(daily, "FILE_ROWS", 3)
+    at = dt.datetime(2022, 10, 1, 12)
+    rows = [(f"{n:08x}-0000-0000-0000-000000000000", 5, 8, 410, "aa", "done", "fee", 1, at) for n in range(10)]
+    spark.createDataFrame(rows, schemas.SOURCE_TRANSACTIONS).write.parquet(f"{scratch}/src_transactions.parquet")
+    rates = [(at, 410, 420, Decimal(1))]
+    spark.createDataFrame(rates, schemas.SOURCE_RATES).write.parquet(f"{scratch}/src_currencies.parquet")
+    first = at.date()
+    extracts = daily.split_by_day(Warehouse.fresh(spark, "split"), scratch, first, first + dt.timedelta(days=1))
+    per_file = extracts["transactions"][first].groupBy(F.input_file_name()).count().collect()
+    assert sum(row["count"] for row in per_file) == 10
+    assert max(row["count"] for row in per_file) <= 3
+
+
 @pytest.mark.parametrize("stops", [(1,), (2, 4)])
 def test_restart_after_stops_equals_uninterrupted(spark, sf_small, stops):
     plain = Warehouse.fresh(spark, "plain")
