@@ -17,6 +17,9 @@ from ledgerline.schemas import REPORTING_CURRENCY
 from ledgerline.sources.tables import read_source
 
 WEEK, MONTH = 7, 30
+# Operations whose senders one task follows through the days. A sender's day takes few
+# bytes when shuffled but hundreds in memory, so shuffled sizes are no guide.
+TASK_OPERATIONS = 500_000
 #: Minutes between a payment and its accidental repetition.
 RESEND_GAP = 10
 PAYMENT = ["account_number_from", "account_number_to", "currency_code", "amount"]
@@ -35,7 +38,8 @@ def active_senders(spark: SparkSession, source_dir: str, reporting_currency: int
         operations_from_source(spark, source_dir), rates_from_source(spark, source_dir), reporting_currency
     )
     sender = ["currency_code", "account_number_from"]
-    active = conv.select(*sender, "p_date").distinct()
+    tasks = 1 + read_source(spark, source_dir, "src_transactions").count() // TASK_OPERATIONS
+    active = conv.select(*sender, "p_date").distinct().repartition(tasks, *sender)
     following = F.lead("p_date").over(Window.partitionBy(*sender).orderBy("p_date"))
 
     def step(day: Column, week: int = 0, week_before: int = 0, month: int = 0, active: int = 0) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -57,6 +58,15 @@ def test_senders_enter_and_leave_windows(spark, source):
     }
 
 
+def test_more_operations_are_spread_over_more_tasks(spark, source, monkeypatch):
+    monkeypatch.setattr(activity, "TASK_OPERATIONS", 2)
+    days = [dt.datetime(2022, 10, 1 + n) for n in range(7)]
+    senders = activity.active_senders(spark, source([(n, n + 1, 1, day) for n, day in enumerate(days)], days))
+    plan = senders._jdf.queryExecution().analyzed().toString()
+    assert re.search(r"RepartitionByExpression \[currency_code#\d+, account_number_from#\d+L?\], 4\b", plan)
+    assert sorted(row.senders_30d for row in senders.collect()) == [1, 2, 3, 4, 5, 6, 7]
+
+
 def test_repeated_payments_at_the_edges_of_the_gap(spark, source):
     night = dt.datetime(2022, 10, 1, 23, 55)
 
