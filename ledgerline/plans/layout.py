@@ -20,8 +20,8 @@ from ledgerline.session import run_dir
 from ledgerline.sources.tables import read_source
 
 DEFAULT_AS_OF = "2023-01-15"
-# Rows of a bucket: what one task shuffles and sorts in memory, about 150 MB of operations.
-BUCKET_ROWS = 2_000_000
+# Rows of a bucket: what one task shuffles and sorts in memory, about 50 MB of operations.
+BUCKET_ROWS = 1_000_000
 REWRITE_DAY = "2022-11-01"
 
 

@@ -6,8 +6,10 @@ import datetime as dt
 import glob
 import os
 
+import duckdb
 from pyspark.sql import functions as F
 
+from ledgerline.operators import layout as placing
 from ledgerline.plans import layout
 from ledgerline.plans.detail import operations_from_source
 
@@ -63,3 +65,21 @@ def test_tiered_archive_keeps_rows_and_days(spark, sf_small, scratch):
 def test_buckets_multiply_before_one_outgrows_a_task(spark):
     assert layout.bucket_count(spark.range(1000)) == 1
     assert layout.bucket_count(spark.range(9_000_000)) >= 4
+
+
+def codecs(folder: str) -> set:
+    return {row[0] for row in duckdb.sql(f"SELECT DISTINCT compression FROM parquet_metadata('{folder}/**/*.parquet')").fetchall()}
+
+
+def test_clustered_files_are_stored_small(spark, sf_small, scratch):
+    layout.clustered_write(spark, sf_small, folder=scratch)
+    assert codecs(scratch) == {"ZSTD"}
+
+
+def test_ids_of_any_form_survive_a_shuffle(spark):
+    ids = ["0a1b2c3d-0000-1111-2222-aabbccddeeff", "0A1B2C3D-0000-1111-2222-AABBCCDDEEFF", "0a1b2c3d-0000-1111-2222-aabbccddeeff\n", "x", "", None]
+    df = spark.createDataFrame([(i, n) for n, i in enumerate(ids)], "operation_id string, n int")
+    packed = placing.pack_ids(df)
+    assert packed.where("length(_id) = 16 and operation_id is null").count() == 1
+    back = placing.unpack_ids(packed).select("operation_id", "n").collect()
+    assert [r.operation_id for r in sorted(back, key=lambda r: r.n)] == ids
