@@ -8,9 +8,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators import layout
 from ledgerline.operators.constraints import ConstraintError
 from ledgerline.operators.merge import DuplicateKeyError
 from ledgerline.plans import loads
+from ledgerline.plans.detail import operations_from_source
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import MART
 from ledgerline.sources.tables import read_source
@@ -135,3 +137,25 @@ def test_appended_rows_are_not_moved_to_look_for_stored_keys(spark, sf_small, sc
     joined_by = next(line for line in second.splitlines() if "Join LeftAnti" in line)
     assert "p_date" not in joined_by and "operation_id" in joined_by
     assert wh.read("operations").count() == wh.read("operations").select("operation_id", "transaction_dt").distinct().count()
+
+
+def test_rows_of_new_days_are_moved_once(spark, monkeypatch):
+    days = spark.range(4000).selectExpr("cast(id % 2000 as string) AS k", "timestamp_ntz'2022-11-01' + make_dt_interval(id % 40) AS t")
+    spread = layout.by_time(days, "t", ["k", "t"])
+    kept = spread.groupBy("k", "t").count()
+    assert kept.count() == 2000
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    places = kept.select(F.spark_partition_id(), F.to_date("t")).distinct().count()
+    assert places < 40 + spread.rdd.getNumPartitions()
+    monkeypatch.setattr(layout, "KEY_COPIES", 1)
+    assert layout.by_time(days, "t", ["k", "t"]) is None
+
+
+@pytest.mark.parametrize("copies", [1, 2_000_000])
+def test_load_over_stored_and_new_days(spark, sf_small, scratch, monkeypatch, copies):
+    monkeypatch.setattr(layout, "KEY_COPIES", copies)
+    wh = Warehouse(spark, scratch)
+    loads.stage_range(wh, sf_small, tables=("transactions",))
+    loads.load_operations(wh, end=NEXT)
+    loads.load_operations(wh)
+    assert sorted(wh.read("operations").collect()) == sorted(operations_from_source(spark, sf_small).collect())
